@@ -112,6 +112,11 @@ def scalar_text(v: Column) -> Column:
     )
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` (keeps recursive rules from copying it)."""
+    return F.transform(F.array(value), body)[0]
+
+
 def display_text(v: Column, depth: int = 3) -> Column:
     """Render a parameter value as display text.
 
@@ -120,6 +125,10 @@ def display_text(v: Column, depth: int = 3) -> Column:
     unrolled ``depth`` levels; anything deeper, and objects with neither label nor value, print as
     compact JSON.
     """
+    return _bind(v, lambda x: _display(x, depth))
+
+
+def _display(v: Column, depth: int) -> Column:
     json_text = F.to_json(v)
     if depth <= 0:
         return F.when(is_json_null(v), F.lit(None).cast("string")).otherwise(F.coalesce(scalar_text(v), json_text))

@@ -123,3 +123,22 @@ def python_float_text(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(_special(x), F.concat(_sign(x), body))
     )
+
+
+def read_float_text(text: Column) -> Column:
+    """Read text as a float literal (surrounding white space ignored; exponent, inf and nan
+    allowed); NULL when it is not one. Pass a column reference: the input is read several times."""
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    lt = F.lower(t)
+    return (
+        F.when(t.rlike(_FLOAT_LITERAL), t.try_cast("double"))
+        .when(lt.rlike(_INF_LITERAL),
+              F.when(lt.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .when(lt.rlike(_NAN_LITERAL), F.lit(float("nan")))
+    )
+
+
+def read_int_text(text: Column) -> Column:
+    """Read integer text (optional sign, surrounding white space ignored); NULL otherwise."""
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))

@@ -34,7 +34,6 @@ def landed_pages(offer_pages: DataFrame) -> DataFrame:
 
     state is 'failed' (differing rows tied on the latest time, a status outside 2xx, or a body
     that is not an object with a ``data`` list), 'empty' (an empty list) or 'ok'.
-    page_valid is false when any offer of an 'ok' page is invalid.
     """
     latest = latest_per_key(offer_pages, ["crawl_id", "page"], "fetched_at", ["http_status", "body"])
     data = J.as_array(J.get(J.parse(F.col("body")), "data"))
@@ -43,17 +42,14 @@ def landed_pages(offer_pages: DataFrame) -> DataFrame:
     state = (F.when(F.col("data").isNull(), F.lit("failed"))
              .when(F.size("data") == 0, F.lit("empty"))
              .otherwise(F.lit("ok")))
-    return pages.select(
-        "crawl_id", "page", "fetched_at", "http_status", "data", state.alias("state"),
-        F.when(state == "ok", F.forall("data", lambda o: offer_reject_reason(o).isNull())).alias("page_valid"),
-        F.when(state == "ok", F.size("data")).otherwise(F.lit(0)).alias("n_offers"),
-    )
+    return pages.select("crawl_id", "page", "fetched_at", "http_status", "data", state.alias("state"),
+                        F.when(state == "ok", F.size("data")).otherwise(F.lit(0)).alias("n_offers"))
 
 
 def explode_offers(pages: DataFrame) -> DataFrame:
     """One row per element of the ``data`` list of every 'ok' page, with its 0-based place."""
     return pages.where(F.col("state") == "ok").select(
-        "crawl_id", "page", "fetched_at", "page_valid", F.posexplode("data").alias("pos", "offer"))
+        "crawl_id", "page", "fetched_at", F.posexplode("data").alias("pos", "offer"))
 
 
 def explode_offer_pages(offer_pages: DataFrame) -> DataFrame:
@@ -61,9 +57,14 @@ def explode_offer_pages(offer_pages: DataFrame) -> DataFrame:
     return explode_offers(landed_pages(offer_pages)).select("crawl_id", "page", "pos", "fetched_at", "offer")
 
 
-# ---------------------------------------------------------------- identity
+# ---------------------------------------------------------------- per-offer fields
+#
+# Offer rules read the same sub-values many times. They are staged as columns in a few narrow
+# projections, so every rule works on column references: expression trees stay small, no
+# lambda nests inside another, and each value is extracted from the variant once.
 
-def _whole_number_id(raw: Column) -> Column:
+def _whole_number(raw: Column) -> Column:
+    """Integer from a JSON integer, a number without fraction, or sign-and-digits text."""
     d = J.as_double(raw)
     as_text = J.as_string(raw)
     return (
@@ -73,12 +74,6 @@ def _whole_number_id(raw: Column) -> Column:
     )
 
 
-def offer_id(o: Column) -> Column:
-    """Integer id from ``id`` when that key is present (even null), else from ``sku``."""
-    raw = F.coalesce(J.get(o, "id"), J.get(o, "sku"))
-    return _whole_number_id(raw)
-
-
 def _remove_dot_segments(path: Column) -> Column:
     p = path
     for _ in range(2):
@@ -102,23 +97,6 @@ def resolve_relative_url(rel: Column, root: str = SITE_ROOT) -> Column:
     )
 
 
-def offer_url(o: Column) -> Column:
-    """``url`` if a non-empty string, else ``full_url`` if one, else a resolved ``relative_url``."""
-    u, fu, ru = J.get(o, "url"), J.get(o, "full_url"), J.get(o, "relative_url")
-    us, fus = J.as_string(u), J.as_string(fu)
-
-    def blank(x: Column, xs: Column) -> Column:
-        return x.isNull() | J.is_json_null(x) | F.coalesce(xs == "", F.lit(False))
-
-    return (
-        F.when(us != "", us)
-        .when(fus != "", fus)
-        .when(blank(u, us) & blank(fu, fus) & J.is_string(ru), resolve_relative_url(J.as_string(ru)))
-    )
-
-
-# ---------------------------------------------------------------- price
-
 def _coerce_amount(v: Column) -> Column:
     """A raw amount as a double: numbers as is, booleans as 1/0, text parsed leniently."""
     return (
@@ -128,97 +106,130 @@ def _coerce_amount(v: Column) -> Column:
     )
 
 
-def _price_parts(p: Column) -> tuple[Column, Column, Column]:
-    """(amount, raw currency variant, price is a list) of a price field in any shape."""
-    k = J.kind(p)
-    arranged = F.coalesce(F.try_variant_get(J.get(p, "arrange"), "$", "boolean") & J.is_boolean(J.get(p, "arrange")),
-                          F.lit(False))
-    raw = F.coalesce(J.get(p, "value"), J.get(p, "amount"), J.get(p, "price"))
-    outer_cur = J.get(p, "currency")
-    nested = J.is_object(raw)
-    cur = F.when(nested, F.coalesce(J.get(raw, "currency"), outer_cur)).otherwise(outer_cur)
-    amount_src = F.when(nested, F.coalesce(J.get(raw, "value"), J.get(raw, "label"))).otherwise(raw)
-    amount = (
-        F.when(k.isin("number", "string", "boolean"), _coerce_amount(p))
-        .when((k == "object") & ~arranged, _coerce_amount(amount_src))
-    )
-    currency = F.when((k == "object") & ~arranged, cur)
-    return amount, currency, F.coalesce(k == "array", F.lit(False))
-
-
-def _param_price_parts(o: Column) -> tuple[Column, Column, Column]:
-    """(found, amount, raw currency variant) from the first parameter named exactly 'Цена'."""
-    params = J.as_array(J.get(o, "params"))
-    hit = F.get(F.filter(params, lambda e: J.as_string(J.get(e, "name")) == PRICE_PARAM), F.lit(0))
-    rv = J.get(hit, "value")
-    nested = J.is_object(rv)
-    amount = F.when(nested, _coerce_amount(F.coalesce(J.get(rv, "value"), J.get(rv, "label")))).otherwise(_coerce_amount(rv))
-    currency = F.when(nested, J.get(rv, "currency"))
-    return hit.isNotNull(), amount, currency
-
-
-def offer_price(o: Column) -> tuple[Column, Column]:
-    """(price_value, price_currency) from the ``price`` field alone."""
-    amount, cur, _ = _price_parts(J.get(o, "price"))
-    return amount, J.as_string(cur)
-
-
-def offer_price_with_fallback(o: Column) -> tuple[Column, Column, Column]:
-    """(price_value, price_currency, price_source): ``price`` when present and not null, else the
-    first 'Цена' parameter, else nothing."""
-    p = J.get(o, "price")
-    has_price = p.isNotNull() & ~J.is_json_null(p)
-    amount, cur, _ = _price_parts(p)
-    found, p_amount, p_cur = _param_price_parts(o)
-    value = F.when(has_price, amount).when(found, p_amount)
-    currency = J.as_string(F.when(has_price, cur).when(found, p_cur))
-    source = F.when(has_price, F.lit("price")).when(found, F.lit("param")).otherwise(F.lit("none"))
-    return value, currency, source
-
-
-# ---------------------------------------------------------------- params
-
 def _param_name(e: Column) -> Column:
     return J.as_string(F.coalesce(J.get(e, "name"), J.get(e, "key")))
 
 
-def offer_params(o: Column) -> Column:
-    """Parameters as ordered ``array<struct<name, value>>`` of display text; NULL when not a list."""
-    params = J.as_array(J.get(o, "params"))
+def offer_params_column(params: Column) -> Column:
+    """Parameters as ordered ``array<struct<name, value>>`` of display text."""
     return F.transform(params, lambda e: F.struct(_param_name(e).alias("name"),
                                                   J.display_text(J.get(e, "value"), 2).alias("value")))
 
 
-# ---------------------------------------------------------------- validation
+def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
+    """Add identity, price (with the 'Цена' fallback), parameters and a reject reason to rows
+    holding an ``offer`` variant.
 
-def offer_reject_reason(o: Column) -> Column:
-    """Why an offer is invalid, NULL for a valid one."""
-    p = J.get(o, "price")
-    has_price = p.isNotNull() & ~J.is_json_null(p)
-    _, cur, price_is_list = _price_parts(p)
-    found, _, p_cur = _param_price_parts(o)
-    used_cur = F.when(has_price, cur).when(found, p_cur)
+    Adds: id, url, title, price_value, price_currency (from ``price`` alone), fb_value,
+    fb_currency, price_source (with the fallback), params (when requested), reason, valid.
+    """
+    c = F.col
+    o = c("offer")
+    s1 = df.select(
+        "*",
+        J.is_object(o).alias("_obj"),
+        F.coalesce(J.get(o, "id"), J.get(o, "sku")).alias("_id_raw"),
+        J.get(o, "url").alias("_u"), J.get(o, "full_url").alias("_fu"), J.get(o, "relative_url").alias("_ru"),
+        J.get(o, "title").alias("_title"),
+        J.get(o, "price").alias("_p"),
+        J.get(o, "params").alias("_params_v"),
+    )
+    s2 = s1.select(
+        "*",
+        J.kind(c("_p")).alias("_pk"),
+        J.as_string(c("_u")).alias("_us"), J.as_string(c("_fu")).alias("_fus"), J.as_string(c("_ru")).alias("_rus"),
+        J.as_array(c("_params_v")).alias("_params"),
+        F.coalesce(J.get(c("_p"), "value"), J.get(c("_p"), "amount"), J.get(c("_p"), "price")).alias("_p_raw"),
+        J.get(c("_p"), "currency").alias("_p_cur"),
+        J.get(c("_p"), "arrange").alias("_p_arrange"),
+    )
+    s3 = s2.select(
+        "*",
+        J.is_object(c("_p_raw")).alias("_p_nested"),
+        F.get(F.filter(c("_params"), lambda e: J.as_string(J.get(e, "name")) == PRICE_PARAM), F.lit(0)).alias("_hit"),
+    )
+    s4 = s3.select(
+        "*",
+        F.when(c("_p_nested"), F.coalesce(J.get(c("_p_raw"), "value"), J.get(c("_p_raw"), "label")))
+         .otherwise(c("_p_raw")).alias("_p_src"),
+        F.when(c("_p_nested"), F.coalesce(J.get(c("_p_raw"), "currency"), c("_p_cur")))
+         .otherwise(c("_p_cur")).alias("_p_curv"),
+        J.get(c("_hit"), "value").alias("_rv"),
+    )
+    s5 = s4.select(
+        "*",
+        J.is_object(c("_rv")).alias("_rv_obj"),
+        F.when(J.is_object(c("_rv")), F.coalesce(J.get(c("_rv"), "value"), J.get(c("_rv"), "label")))
+         .otherwise(c("_rv")).alias("_rv_src"),
+    )
+    arranged = F.coalesce(J.is_boolean(c("_p_arrange")) & F.try_variant_get(c("_p_arrange"), "$", "boolean"), F.lit(False))
+    as_obj = (c("_pk") == "object") & ~arranged
+    amount = (F.when(c("_pk").isin("number", "string", "boolean"), _coerce_amount(c("_p")))
+              .when(as_obj, _coerce_amount(c("_p_src"))))
+    cur_v = F.when(as_obj, c("_p_curv"))
+    has_price = c("_p").isNotNull() & ~J.is_json_null(c("_p"))
+    found = c("_hit").isNotNull()
+    fb_cur_v = F.when(c("_rv_obj"), J.get(c("_rv"), "currency"))
+
+    def blank(x: str, xs: str) -> Column:
+        return c(x).isNull() | J.is_json_null(c(x)) | F.coalesce(c(xs) == "", F.lit(False))
+
+    url = (F.when(c("_us") != "", c("_us")).when(c("_fus") != "", c("_fus"))
+           .when(blank("_u", "_us") & blank("_fu", "_fus") & c("_rus").isNotNull(), resolve_relative_url(c("_rus"))))
+    s6 = s5.select(
+        "*",
+        _whole_number(c("_id_raw")).alias("id"),
+        url.alias("url"),
+        J.as_string(c("_title")).alias("title"),
+        amount.alias("price_value"),
+        cur_v.alias("_cur_v"),
+        _coerce_amount(c("_rv_src")).alias("_fb_amount"),
+        fb_cur_v.alias("_fb_cur_v"),
+        has_price.alias("_has_price"), found.alias("_found"),
+    )
+    used_cur = F.when(c("_has_price"), c("_cur_v")).when(c("_found"), c("_fb_cur_v"))
     cur_ok = used_cur.isNull() | J.is_json_null(used_cur) | J.is_string(used_cur)
-    params = J.get(o, "params")
-    params_arr = J.as_array(params)
-    params_ok = params.isNull() | F.coalesce(
-        F.forall(params_arr, lambda e: J.is_object(e) & _param_name(e).isNotNull()), F.lit(False))
-    return (
-        F.when(~J.is_object(o), F.lit("not_an_object"))
-        .when(offer_id(o).isNull(), F.lit("bad_id"))
-        .when(offer_url(o).isNull(), F.lit("bad_url"))
-        .when(~J.is_string(J.get(o, "title")), F.lit("bad_title"))
-        .when(has_price & price_is_list, F.lit("price_is_list"))
+    params_ok = c("_params_v").isNull() | F.coalesce(
+        F.forall(c("_params"), lambda e: J.is_object(e) & _param_name(e).isNotNull()), F.lit(False))
+    reason = (
+        F.when(~c("_obj"), F.lit("not_an_object"))
+        .when(c("id").isNull(), F.lit("bad_id"))
+        .when(c("url").isNull(), F.lit("bad_url"))
+        .when(c("title").isNull(), F.lit("bad_title"))
+        .when(c("_has_price") & (c("_pk") == "array"), F.lit("price_is_list"))
         .when(~cur_ok, F.lit("bad_currency"))
         .when(~params_ok, F.lit("bad_params"))
     )
+    extra = [offer_params_column(c("_params")).alias("params")] if params else []
+    s7 = s6.select(
+        "*",
+        J.as_string(c("_cur_v")).alias("price_currency"),
+        F.when(c("_has_price"), c("price_value")).when(c("_found"), c("_fb_amount")).alias("fb_value"),
+        J.as_string(F.when(c("_has_price"), c("_cur_v")).when(c("_found"), c("_fb_cur_v"))).alias("fb_currency"),
+        F.when(c("_has_price"), F.lit("price")).when(c("_found"), F.lit("param")).otherwise(F.lit("none")).alias("price_source"),
+        reason.alias("reason"),
+        *extra,
+    )
+    out = s7.withColumn("valid", c("reason").isNull())
+    return out.drop(*[x for x in out.columns if x.startswith("_")])
 
 
-def validate_offers(exploded: DataFrame) -> DataFrame:
-    """valid / page_valid / reason for every exploded offer (needs ``page_valid`` from the page)."""
-    reason = offer_reject_reason(F.col("offer"))
-    return exploded.select("crawl_id", "page", "pos", reason.isNull().alias("valid"), "page_valid",
-                           reason.alias("reason"), "offer")
+def offer_id(o: Column) -> Column:
+    """Integer id from ``id`` when that key is present (even null), else from ``sku``."""
+    return _whole_number(F.coalesce(J.get(o, "id"), J.get(o, "sku")))
+
+
+def with_identity(exploded: DataFrame) -> DataFrame:
+    """Exploded offers with their integer id (a small projection, for jobs that need only ids)."""
+    return exploded.withColumn("_id_raw", F.coalesce(J.get(F.col("offer"), "id"), J.get(F.col("offer"), "sku"))) \
+        .withColumn("id", _whole_number(F.col("_id_raw"))).drop("_id_raw")
+
+
+def validate_offers(exploded_fields: DataFrame) -> DataFrame:
+    """valid / page_valid / reason for every exploded offer (page_valid: no reject on the page)."""
+    pv = exploded_fields.groupBy("crawl_id", "page").agg(F.bool_and("valid").alias("page_valid"))
+    return exploded_fields.join(pv, ["crawl_id", "page"]).select(
+        "crawl_id", "page", "pos", "valid", "page_valid", "reason", "offer")
 
 
 # ---------------------------------------------------------------- de-duplication and cut-off
@@ -230,7 +241,8 @@ def dedupe_offers(offers_with_id: DataFrame) -> DataFrame:
     return first.select("crawl_id", "id", F.col("f.page").alias("page"), F.col("f.pos").alias("pos"))
 
 
-def crawl_cutoff(pages: DataFrame, first_sightings: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+def crawl_cutoff(pages: DataFrame, page_valid: DataFrame, first_sightings: DataFrame,
+                 crawl_runs: DataFrame) -> DataFrame:
     """Per crawl: the stop page (first missing/failed/empty/invalid/no-new-id page) and page limit.
 
     The first missing page is found without ordering a crawl's pages: it is 1 when page 1 did not
@@ -240,12 +252,14 @@ def crawl_cutoff(pages: DataFrame, first_sightings: DataFrame, crawl_runs: DataF
     succ = landed.select("crawl_id", (F.col("page") - 1).alias("page"), F.lit(True).alias("has_next"))
     gaps = (landed.join(succ, ["crawl_id", "page"], "left")
             .where(F.col("has_next").isNull())
-            .groupBy("crawl_id").agg((F.min("page") + 1).alias("first_gap"),
-                                     F.min("page").alias("first_page_seen")))
+            .groupBy("crawl_id").agg((F.min("page") + 1).alias("first_gap")))
     has_first = landed.where(F.col("page") == 1).select("crawl_id", F.lit(True).alias("has_page_1"))
     new_ids = first_sightings.groupBy("crawl_id", "page").agg(F.count(F.lit(1)).alias("new_ids"))
-    bad = (pages.where(F.col("page") >= 1).join(new_ids, ["crawl_id", "page"], "left")
-           .where((F.col("state") != "ok") | ~F.col("page_valid") | (F.coalesce(F.col("new_ids"), F.lit(0)) == 0))
+    bad = (pages.where(F.col("page") >= 1)
+           .join(page_valid, ["crawl_id", "page"], "left")
+           .join(new_ids, ["crawl_id", "page"], "left")
+           .where((F.col("state") != "ok") | ~F.coalesce(F.col("page_valid"), F.lit(True))
+                  | (F.coalesce(F.col("new_ids"), F.lit(0)) == 0))
            .groupBy("crawl_id").agg(F.min("page").alias("first_bad")))
     crawls = pages.select("crawl_id").distinct()
     runs = crawl_runs.select("crawl_id", "max_pages")
@@ -263,28 +277,24 @@ def kept_pages(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
             .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")) & (F.col("page") <= F.col("max_pages"))))
 
 
-def with_identity(exploded: DataFrame) -> DataFrame:
-    o = F.col("offer")
-    return exploded.withColumn("id", offer_id(o)).withColumn("url", offer_url(o))
-
-
 def ingest(offer_pages: DataFrame, crawl_runs: DataFrame) -> dict[str, DataFrame]:
-    """The ingest plan: landed pages, exploded offers, cut-off, kept pages and final offers."""
+    """The ingest plan: landed pages, exploded offers with fields, cut-off, kept pages, offers."""
     pages = landed_pages(offer_pages)
-    exploded = with_identity(explode_offers(pages))
+    exploded = offer_fields(explode_offers(pages))
+    page_valid = exploded.groupBy("crawl_id", "page").agg(F.bool_and("valid").alias("page_valid"))
     first = dedupe_offers(exploded)
-    cutoff = crawl_cutoff(pages, first, crawl_runs)
-    kept = kept_pages(pages, cutoff)
-    kept_offers = with_identity(explode_offers(kept.drop("stop_page", "max_pages")))
-    firsts = (kept_offers.groupBy("crawl_id", "id")
-              .agg(F.min_by(F.struct("page", "pos", "fetched_at", "url", "offer"), F.struct("page", "pos")).alias("f")))
-    o = F.col("f.offer")
-    value, currency, _ = offer_price_with_fallback(o)
+    cutoff = crawl_cutoff(pages, page_valid, first, crawl_runs)
+    kept = kept_pages(pages, cutoff).join(page_valid, ["crawl_id", "page"], "left")
+    kept_offers = exploded.join(kept.select("crawl_id", "page"), ["crawl_id", "page"], "left_semi")
+    payload = F.struct("page", "pos", "fetched_at", "url", "title", F.col("fb_value").alias("price_value"),
+                       F.col("fb_currency").alias("price_currency"), "params")
+    firsts = kept_offers.groupBy("crawl_id", "id").agg(F.min_by(payload, F.struct("page", "pos")).alias("f"))
     offers = firsts.select(
         "crawl_id", F.col("f.page").alias("page"), F.col("f.pos").alias("pos"), "id",
-        F.col("f.url").alias("url"), J.as_string(J.get(o, "title")).alias("title"),
-        value.alias("price_value"), currency.alias("price_currency"),
-        F.coalesce(offer_params(o), F.array().cast("array<struct<name:string,value:string>>")).alias("params"),
+        F.col("f.url").alias("url"), F.col("f.title").alias("title"),
+        F.col("f.price_value").alias("price_value"), F.col("f.price_currency").alias("price_currency"),
+        F.coalesce(F.col("f.params"), F.array().cast("array<struct<name:string,value:string>>")).alias("params"),
         F.col("f.fetched_at").alias("fetched_at"),
     )
-    return {"pages": pages, "exploded": exploded, "first": first, "cutoff": cutoff, "kept": kept, "offers": offers}
+    return {"pages": pages, "exploded": exploded, "page_valid": page_valid, "first": first,
+            "cutoff": cutoff, "kept": kept, "offers": offers}
