@@ -86,3 +86,27 @@ def probe_run_summary(probes: DataFrame) -> DataFrame:
         F.min("_first").alias("first_probe"),
         F.max("_last").alias("last_probe"),
     )
+
+
+# Reference statement of the probe verdicts, for checking the job with DuckDB.
+PROBE_VERDICTS_SQL = """
+WITH d AS (
+  SELECT run_id, source_id, attempt, http_status,
+         attempt BETWEEN 1 AND 3 AND http_status IS NOT NULL AND http_status <> 429
+           AND NOT (http_status BETWEEN 500 AND 599) AS decisive
+  FROM liveness_probes
+), k AS (
+  SELECT run_id, source_id, min(CASE WHEN decisive THEN attempt END) AS decided_attempt
+  FROM d GROUP BY run_id, source_id
+)
+SELECT k.run_id, k.source_id,
+       CASE WHEN k.decided_attempt IS NULL THEN 'inconclusive'
+            WHEN bool_and(d.http_status = 404) THEN 'deleted' ELSE 'alive' END AS verdict,
+       k.decided_attempt
+FROM k LEFT JOIN d ON d.run_id = k.run_id AND d.source_id = k.source_id
+  AND d.attempt = k.decided_attempt AND d.decisive
+GROUP BY k.run_id, k.source_id, k.decided_attempt
+"""
+
+# Reference statement of the active marketplace ids.
+ACTIVE_IDS_SQL = "SELECT source_id FROM listings WHERE source = 'olx' AND status = 'active'"

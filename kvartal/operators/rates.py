@@ -58,3 +58,13 @@ def convert_asof(clean: DataFrame, rates: DataFrame) -> DataFrame:
         F.when(usd_row, F.col("price_original") * F.col("_rate"))
          .when(uzs_row, F.col("price_original")).alias("price_uzs"),
     )
+
+
+# Reference statement of the one-rate-per-currency-and-day rule.
+DEDUPED_RATES_SQL = """
+SELECT currency_code, rate_date, arg_max(rate_to_uzs, (created_at, id)) AS rate_to_uzs,
+       arg_max(id, (created_at, id)) AS id
+FROM (SELECT upper(trim(currency_code, ' \t\n\r')) AS currency_code, rate_date, rate_to_uzs, id, created_at
+      FROM exchange_rates)
+GROUP BY currency_code, rate_date
+"""

@@ -2,4 +2,15 @@
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from kvartal.operators.analytics import DENSITY_GRID_SQL, PRICE_PER_M2_SQL, PRICE_ROLLUP_SQL
+from kvartal.operators.deletions import ACTIVE_IDS_SQL, PROBE_VERDICTS_SQL
+from kvartal.operators.rates import DEDUPED_RATES_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "detect_deleted_listings": PROBE_VERDICTS_SQL,
+    "select_active_listings": ACTIVE_IDS_SQL,
+    "price_per_m2_by_district": PRICE_PER_M2_SQL,
+    "district_price_rollup": PRICE_ROLLUP_SQL,
+    "listing_density_grid": DENSITY_GRID_SQL,
+    "dedupe_exchange_rates": DEDUPED_RATES_SQL,
+}
