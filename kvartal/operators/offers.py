@@ -280,7 +280,9 @@ def kept_pages(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
 def ingest(offer_pages: DataFrame, crawl_runs: DataFrame) -> dict[str, DataFrame]:
     """The ingest plan: landed pages, exploded offers with fields, cut-off, kept pages, offers."""
     pages = landed_pages(offer_pages)
-    exploded = offer_fields(explode_offers(pages))
+    # Three shuffles read the per-offer fields; a reliable checkpoint computes them once and cuts
+    # the lineage (recovery re-reads the checkpoint files instead of re-parsing page bodies).
+    exploded = offer_fields(explode_offers(pages)).checkpoint()
     page_valid = exploded.groupBy("crawl_id", "page").agg(F.bool_and("valid").alias("page_valid"))
     first = dedupe_offers(exploded)
     cutoff = crawl_cutoff(pages, page_valid, first, crawl_runs)
