@@ -20,6 +20,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +61,12 @@ class WordEncoder:
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
+@cache
+def _encoder(definition: str) -> WordEncoder:
+    """One for each worker process, so that its tasks share what it remembers."""
+    return WordEncoder(definition)
+
+
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents: doc_id, piece, start, length, ids_crc32, and their ids if asked for.
 
@@ -70,19 +77,23 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids:
     kind = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, rank bigint"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = WordEncoder(definition), Counter(), TaskContext.get().partitionId()
+        encoder, seen, task = _encoder(definition), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part, rows = batch.slice(at, 500), []
+                part, rows, held = batch.slice(at, 500), [], []
                 for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()]), strict=True):
                     ids += end
+                    held.append(ids)
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start:start + 4 * capacity]
                         n = len(own) // 4
-                        rows.append((doc, k, start // 4, n, zlib.crc32(own), task, seen[n], *[np.frombuffer(own, "<u4").tolist()] * with_ids))
+                        rows.append((doc, k, start // 4, n, zlib.crc32(own), task, seen[n]))
                         seen[n] += 1
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=False)]
+                if with_ids:
+                    ends = np.append(0, np.cumsum(columns[3].to_numpy())).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     whole = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
     schema = pa.schema([(c.split()[0], t) for c, t in zip(kind.split(", "), whole, strict=True)] + [("ids", pa.list_(pa.int32()))] * with_ids)
