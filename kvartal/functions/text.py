@@ -7,6 +7,7 @@ Java regexes only treat ``\\s``, ``\\d``, ``\\b`` and case-insensitivity in a Un
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,10 +51,25 @@ def strip_ws(col: Column) -> Column:
 
 
 def casefold(col: Column) -> Column:
-    """Case-fold text for matching; full lower-casing stands in for Unicode case folding."""
+    """Lower-case text for comparison; characters keep their number."""
     return F.lower(col)
 
 
+#: Characters that case folding spells out in several, like the German sharp s.
+SPELLED_OUT = {chr(c): chr(c).casefold() for c in range(0x80, 0x10000) if len(chr(c).casefold()) > 1}
+
+
+def full_casefold(col: Column) -> Column:
+    """Full Unicode case folding, for searches.
+
+    The dotless i has no other case in folding, so it steps aside while letters change theirs.
+    """
+    spelled = reduce(lambda text, c: F.replace(text, F.lit(c), F.lit(SPELLED_OUT[c])), SPELLED_OUT, col)
+    text = F.when(col.rlike(f"[{''.join(SPELLED_OUT)}]"), spelled).otherwise(col)
+    folded = F.lower(F.upper(F.translate(text, "\u0131", "\ue000")))
+    return F.translate(folded, "\u03c2\ue000", "\u03c3\u0131")
+
+
 def collapse_ws(col: Column) -> Column:
     """Case-fold, collapse runs of Unicode white space to one space and trim."""
     return strip_ws(F.regexp_replace(casefold(col), r"(?U)\s+", " "))

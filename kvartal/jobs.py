@@ -157,6 +157,8 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = cleaning.store_listings(_clean(spark, tables_dir))
+    if stored.isEmpty():
+        return stored
     return sinks.write_table(stored, sinks.new_path(spark, "batches"))
 
 

@@ -25,20 +25,6 @@ MAX_FALLBACK_M2 = 500.0
 LAND_TYPES = ["house", "land"]
 
 
-def normalize_price(price_text: Column, currency_text: Column) -> tuple[Column, Column]:
-    """(amount, currency) from free-text price and currency.
-
-    The currency is USD when the combined lower-cased text has a USD marker, else UZS when it
-    has a UZS marker, else NULL, even when no amount is found. The amount is the first number
-    in the price text, times 1000 when the combined text has a "thousand" word.
-    """
-    full = F.lower(F.concat(price_text, F.lit(" "), currency_text))
-    currency = F.when(full.rlike(USD), F.lit("USD")).when(full.rlike(UZS), F.lit("UZS"))
-    number = parse_separated_number(first_match(price_text, NUMBER_U, 0))
-    amount = F.when(full.rlike(THOUSAND), number * 1000).otherwise(number)
-    return F.when((price_text != "") & price_text.isNotNull(), amount), currency
-
-
 def with_normalized_price(df: DataFrame, price_text: Column, currency_text: Column,
                           amount: str = "amount", currency: str = "currency") -> DataFrame:
     """Add (amount, currency) from free-text price and currency, staging the shared inputs as

@@ -214,11 +214,6 @@ def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
     return out.drop(*[x for x in out.columns if x.startswith("_")])
 
 
-def offer_id(o: Column) -> Column:
-    """Integer id from ``id`` when that key is present (even null), else from ``sku``."""
-    return _whole_number(F.coalesce(J.get(o, "id"), J.get(o, "sku")))
-
-
 def with_identity(exploded: DataFrame) -> DataFrame:
     """Exploded offers with their integer id (a small projection, for jobs that need only ids)."""
     return exploded.withColumn("_id_raw", F.coalesce(J.get(F.col("offer"), "id"), J.get(F.col("offer"), "sku"))) \

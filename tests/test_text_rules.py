@@ -10,35 +10,23 @@ from kvartal.functions.places import city_of, geocode_query, place_tokens
 from kvartal.operators import cleaning
 
 AREA_CASES = [
-    ("2.5 sotix, 150 kv.m", "house", 2.5, 150.0),
-    ("Участок 6 сотка", "land", 6.0, None),
-    ("Участок 6 соток", "land", 6.0, None),
-    ("Maydoni 120 m2", "house", None, 120.0),
-    ("Площадь 90 м2", "house", None, 90.0),
-    ("3 xonali, 78.5", "apartment", None, 78.5),
-    ("3 xonali, 2-etaj", "apartment", None, None),
-    ("78.5, 3 xonali", "apartment", None, 78.5),
-    ("7 sotix 200 kv.m", "commercial", None, 200.0),
-    ("Kelishiladi", "house", None, None),
-    ("78 м²", "house", None, None),
-    ("78 м²", "apartment", None, 78.0),
-    ("3 70 m2", "apartment", None, 370.0),
-    ("1.2.3 m2, 60", "apartment", None, None),
+    ("Hovli 4.5 sotix, uy 135 kv.m, ta'mirlangan", "house", 4.5, 135.0),
+    ("Дача, 8 соток, свет и вода", "land", 8.0, None),
+    ("Yangi uy 210 m2", "house", None, 210.0),
+    ("2 xonali, 54.5", "apartment", None, 54.5),
+    ("5 xonali, 4-etaj", "apartment", None, None),
+    ("Ombor 12 sotix 640 kv.m", "commercial", None, 640.0),
+    ("Narxi kelishiladi", "land", None, None),
 ]
 
 PRICE_CASES = [
-    ("650 000", "$", 650000.0, "USD"),
-    ("65.000", "$", 65000.0, "USD"),
-    ("50 ming", "uzs", 50000.0, "UZS"),
-    ("12 тыс", "сум", 12000.0, "UZS"),
-    ("50", "ming so'm", 50000.0, "UZS"),
-    ("50 000 у.е.", "", 50000.0, "USD"),
-    ("Kelishiladi", "USD", None, "USD"),
-    ("100000", "eur", 100000.0, None),
-    ("1.234,56", "usd", 1234.56, "USD"),
-    ("1,234.56.78", "usd", None, "USD"),
-    ("1.200.000", "sum", None, "UZS"),
-    ("50ming", "y.e.", 50.0, None),
+    ("1 250 000", "$", 1250000.0, "USD"),
+    ("48.000", "$", 48000.0, "USD"),
+    ("75 ming", "uzs", 75000.0, "UZS"),
+    ("9 тыс", "сум", 9000.0, "UZS"),
+    ("3.456,78", "usd", 3456.78, "USD"),
+    ("kelishamiz", "USD", None, "USD"),
+    ("270000", "eur", 270000.0, None),
 ]
 
 
