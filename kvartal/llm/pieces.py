@@ -8,9 +8,11 @@ text exactly.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from math import exp, inf, log
 
 import numpy as np
@@ -108,17 +110,29 @@ class Segmenter:
             yield width, -1
 
     def encode(self, data: bytes) -> list[int]:
-        best, back = [-inf] * (len(data) + 1), [(0, 0)] * (len(data) + 1)
+        """The best segmentation. Follows the trie as :meth:`arcs` does, without a generator in its inner loop."""
+        base, check, value, scores, size = self.base, self.check, self.value, self.scores, len(data)
+        best, origin, chosen = [-inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
         best[0] = 0.0
-        for at in range(len(data)):
-            if best[at] > -inf:
-                for end, piece in self.arcs(data, at):
-                    score = best[at] + (self.scores[piece] if piece >= 0 else self.lowest)
-                    if score > best[end]:
-                        best[end], back[end] = score, (at, piece)
-        ids, end = [], len(data)
+        for at, lead in enumerate(data):
+            here = best[at]
+            if here == -inf:
+                continue
+            width = at + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
+            node = 0
+            for end in range(at, size):
+                below = base[node] + data[end]
+                if check[below] != node:
+                    break
+                node = below
+                piece = value[node]
+                if piece >= 0 and here + scores[piece] > best[end + 1]:
+                    best[end + 1], origin[end + 1], chosen[end + 1] = here + scores[piece], at, piece
+            if here + self.lowest > best[width]:
+                best[width], origin[width], chosen[width] = here + self.lowest, at, -1
+        ids, end = [], size
         while end:
-            at, piece = back[end]
+            at, piece = origin[end], chosen[end]
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(data[at:end])]
             end = at
         return ids[::-1]
@@ -160,18 +174,28 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, PART.findall(MARKER + text.replace(" ", MARKER)))) if text else b""
 
 
+@lru_cache(1)
+def _encoder(segmenter: bytes) -> Encoder:
+    """One for each worker process, so that its tasks share what it remembers."""
+    return Encoder(pickle.loads(segmenter))
+
+
 def encoded(vocabulary: Vocabulary, text: str = "text") -> Column:
-    """Ids of each text. A null text counts as empty, and an empty text has none."""
-    trie = Trie(vocabulary)
+    """Ids of each text. A null text counts as empty, and an empty text has none.
+
+    Spark would repeat the work for each further column made from the ids; it doesn't for a function
+    that counts as nondeterministic.
+    """
+    segmenter = pickle.dumps(Segmenter(Trie(vocabulary), vocabulary.scores, vocabulary.bytes))
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = Encoder(Segmenter(trie, vocabulary.scores, vocabulary.bytes))
+        encoder = _encoder(segmenter)
         found = [encoder.encode(t or "") for t in texts.to_pylist()]
         ends = np.append(0, np.cumsum([len(f) // 4 for f in found])).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
 
-    return ids(F.col(text))
+    return ids.asNondeterministic()(F.col(text))
 
 
 def decoded(vocabulary: Vocabulary, ids: str = "ids") -> Column:
