@@ -54,9 +54,9 @@ def reconcile(listings: DataFrame, probes: DataFrame, run_ts: Column) -> DataFra
     gone = deleted_ids(probes).withColumn("_gone", F.lit(True))
     j = listings.join(gone, "source_id", "left")
     hit = active_marketplace(j) & F.coalesce(F.col("_gone"), F.lit(False))
-    return (j.withColumn("status", F.when(hit, F.lit("inactive")).otherwise(F.col("status")))
-             .withColumn("updated_at", F.when(hit, run_ts).otherwise(F.col("updated_at")))
-             .withColumn("_deactivated", hit)
+    return (j.withColumn("_deactivated", hit)  # first, as it reads the status before the change
+             .withColumn("status", F.when(F.col("_deactivated"), F.lit("inactive")).otherwise(F.col("status")))
+             .withColumn("updated_at", F.when(F.col("_deactivated"), run_ts).otherwise(F.col("updated_at")))
              .drop("_gone"))
 
 
