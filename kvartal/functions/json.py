@@ -8,8 +8,14 @@ their kind has been checked.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, StringType, VariantVal
 
 from kvartal.functions.numbers import python_float_text
 
@@ -112,41 +118,41 @@ def scalar_text(v: Column) -> Column:
     )
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and hand it to ``body`` (keeps recursive rules from copying it)."""
-    return F.transform(F.array(value), body)[0]
+def shown_value(v: Column) -> Column:
+    """What a parameter value shows: an object's ``label`` if present, else its ``value``, else itself."""
+    return F.coalesce(get(v, "label"), get(v, "value"), v)
+
+
+def is_nested(v: Column) -> Column:
+    return is_object(v) | is_array(v)
 
 
-def display_text(v: Column, depth: int = 3) -> Column:
-    """Render a parameter value as display text.
+def display_text(value: object) -> str | None:
+    """Display text of a parsed JSON value of any depth, by the rules of :func:`scalar_text`.
 
-    null stays NULL; an object shows its ``label`` if present, else its ``value``; a list shows its
-    items' texts, non-empty ones joined with ', '; scalars as in :func:`scalar_text`. Nesting is
-    unrolled ``depth`` levels; anything deeper, and objects with neither label nor value, print as
-    compact JSON.
+    An object shows its label if present, else its value, else itself as JSON; a list shows the
+    non-empty texts of its items, joined with ', '; null has no text.
     """
-    return _bind(v, lambda x: _display(x, depth))
-
-
-def _display(v: Column, depth: int) -> Column:
-    json_text = F.to_json(v)
-    if depth <= 0:
-        return F.when(is_json_null(v), F.lit(None).cast("string")).otherwise(F.coalesce(scalar_text(v), json_text))
-    label = get(v, "label")
-    value = get(v, "value")
-    items = as_array(v)
-    joined = F.array_join(
-        F.filter(F.transform(items, lambda e: display_text(e, depth - 1)), lambda t: t.isNotNull() & (t != "")),
-        ", ",
-    )
-    obj_text = (
-        F.when(label.isNotNull(), display_text(label, depth - 1))
-        .when(value.isNotNull(), display_text(value, depth - 1))
-        .otherwise(json_text)
-    )
-    return (
-        F.when(v.isNull() | is_json_null(v), F.lit(None).cast("string"))
-        .when(is_object(v), obj_text)
-        .when(is_array(v), joined)
-        .otherwise(scalar_text(v))
-    )
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, dict):
+        shown = [value[key] for key in ("label", "value") if key in value]
+        return display_text(shown[0]) if shown else json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=float)
+    if isinstance(value, list):
+        return ", ".join(filter(None, map(display_text, value)))
+    if isinstance(value, Decimal):  # how variants hold numbers with a fraction, and integers beyond 64 bits
+        return str(int(value)) if value == value.to_integral_value() and abs(value) >= 10**18 else str(float(value))
+    return str(value)
+
+
+@arrow_udf(ArrayType(StringType()))
+def nested_texts(params: pa.Array) -> pa.Array:
+    """Display texts of the ``value`` of each parameter in a list; NULL for NULL.
+
+    Meant for the few lists with nested values: native expressions can't follow any depth.
+    """
+    def texts(variant: dict | None) -> list[str | None] | None:
+        items = variant and VariantVal(variant["value"], variant["metadata"]).toPython()
+        return items and [display_text(i.get("value")) if isinstance(i, dict) else None for i in items]
+
+    return pa.array([texts(v) for v in params.to_pylist()], pa.list_(pa.string()))

@@ -8,6 +8,7 @@ stations, snapshots) write them to fresh folders under the session's shared work
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -513,10 +514,9 @@ def _run(spark: SparkSession, tables_dir: str, run_ts: datetime | None) -> Refre
     return RefreshRun(spark, tables_dir, run_ts or DEFAULT_RUN_TS)
 
 
-def refresh_listings(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    run = _run(spark, tables_dir, run_ts)
-    run.run()
-    return run.snapshot()
+def refresh_listings(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, published: str = "") -> DataFrame:
+    """The next snapshot. Runs that name the same ``published`` folder each continue from the last one there."""
+    return RefreshRun(spark, tables_dir, run_ts or DEFAULT_RUN_TS, published=published).run()
 
 
 def resume_refresh(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -528,8 +528,7 @@ def resume_refresh(spark: SparkSession, tables_dir: str, run_ts: datetime | None
 def run_summary(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
     run = _run(spark, tables_dir, run_ts)
     run.run()
-    out = run.summary()
-    return sinks.write_table(out, sinks.new_path(spark, "summaries"))
+    return run.summary()
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -538,30 +537,33 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, run_ts: datetime | None
 
 # ------------------------------------------------------------------ streams
 
-def _state(spark: SparkSession, name: str) -> str:
-    return sinks.new_path(spark, "streams", name)
+def _state(spark: SparkSession, name: str, tables_dir: str, tables: list[str], run_ts: datetime | None = None) -> str:
+    """Where a stream keeps its progress unless the caller says: the same folder for the same files and run time."""
+    files = sinks.fingerprint(spark, [f"{tables_dir.rstrip('/')}/{table}.parquet" for table in tables])
+    key = hashlib.sha256(f"{tables_dir}|{run_ts or DEFAULT_RUN_TS}|{files}".encode()).hexdigest()[:16]
+    return f"{sinks.workspace(spark)}/streams/{name}/{key}"
 
 
-def stream_offer_ingest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+def stream_offer_ingest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     snap = streams.offer_ingest(spark, tables_dir, t.listings, t.crawl_runs, run_ts or DEFAULT_RUN_TS,
-                                _state(spark, "offer_ingest"), file_glob="offer_pages.parquet")
+                                state_dir or _state(spark, "offer_ingest", tables_dir, ["listings", "crawl_runs", "offer_pages"], run_ts), file_glob="offer_pages.parquet")
     return snap.select("id", "source", "source_id", "price_original", "price_uzs_normalized", "address_raw",
                        "status", "updated_at")
 
 
-def stream_hourly_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.hourly_offer_counts(spark, tables_dir, _state(spark, "hourly"), file_glob="offer_pages.parquet")
+def stream_hourly_offer_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return streams.hourly_offer_counts(spark, tables_dir, state_dir or _state(spark, "hourly", tables_dir, ["offer_pages"]), file_glob="offer_pages.parquet")
 
 
-def stream_probe_deactivation(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+def stream_probe_deactivation(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
     snap = streams.probe_deactivation(spark, tables_dir, _t(spark, tables_dir).listings, run_ts or DEFAULT_RUN_TS,
-                                      _state(spark, "probes"), file_glob="liveness_probes.parquet")
+                                      state_dir or _state(spark, "probes", tables_dir, ["listings", "liveness_probes"], run_ts), file_glob="liveness_probes.parquet")
     return snap.select("id", "source_id", "status", "updated_at")
 
 
-def stream_geocoder_apply(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+def stream_geocoder_apply(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
     snap = streams.geocoder_apply(spark, tables_dir, _t(spark, tables_dir).listings, run_ts or DEFAULT_RUN_TS,
-                                  _state(spark, "geocoder"), file_glob="geocoder_responses.parquet")
+                                  state_dir or _state(spark, "geocoder", tables_dir, ["listings", "geocoder_responses"], run_ts), file_glob="geocoder_responses.parquet")
     return snap.select("id", "location", "district", "geocode_status", "updated_at")
 

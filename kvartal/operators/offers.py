@@ -75,25 +75,26 @@ def _whole_number(raw: Column) -> Column:
 
 
 def _remove_dot_segments(path: Column) -> Column:
-    p = path
-    for _ in range(2):
-        p = F.regexp_replace(p, r"/\./", "/")
-    for _ in range(3):
-        p = F.regexp_replace(p, r"/[^/?#]+/\.\./", "/")
-    p = F.regexp_replace(p, r"^(/\.\.)+/", "/")
-    return F.regexp_replace(p, r"/\.$", "/")
+    """An absolute path, with its query if any, without its "." and ".." segments."""
+    plain, rest = F.regexp_extract(path, r"^/([^?#]*)", 1), F.regexp_extract(path, r"(?s)([?#].*)?$", 1)
+    segments = F.when(plain.rlike(r"(^|/)\.\.?$"), F.concat(plain, F.lit("/"))).otherwise(plain)
+    left = F.aggregate(
+        F.split(segments, "/"), F.array().cast("array<string>"),
+        lambda done, s: F.when(s == ".", done)
+        .when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.array_append(done, s)))
+    return F.when(path.rlike(r"/\.\.?([/?#]|$)"), F.concat(F.lit("/"), F.array_join(left, "/"), rest)).otherwise(path)
 
 
 def resolve_relative_url(rel: Column, root: str = SITE_ROOT) -> Column:
     """Resolve a relative reference against the site root (absolute and scheme-relative
     references, absolute paths, relative paths, bare queries and fragments)."""
+    path = F.when(rel.startswith("/"), rel).otherwise(F.concat(F.lit("/"), rel))
     return (
         F.when(rel.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), rel)
         .when(rel.startswith("//"), F.concat(F.lit("https:"), rel))
-        .when(rel == "", F.lit(root))
-        .when(rel.startswith("/"), F.concat(F.lit(root), _remove_dot_segments(rel)))
-        .when(rel.startswith("?") | rel.startswith("#"), F.concat(F.lit(root), rel))
-        .otherwise(F.concat(F.lit(root), _remove_dot_segments(F.concat(F.lit("/"), rel))))
+        .when((rel == "") | rel.startswith("?") | rel.startswith("#"), F.concat(F.lit(root), rel))
+        .otherwise(F.concat(F.lit(root), _remove_dot_segments(path)))
     )
 
 
@@ -110,10 +111,14 @@ def _param_name(e: Column) -> Column:
     return J.as_string(F.coalesce(J.get(e, "name"), J.get(e, "key")))
 
 
-def offer_params_column(params: Column) -> Column:
-    """Parameters as ordered ``array<struct<name, value>>`` of display text."""
-    return F.transform(params, lambda e: F.struct(_param_name(e).alias("name"),
-                                                  J.display_text(J.get(e, "value"), 2).alias("value")))
+def offer_params_column(params: Column, nested_texts: Column) -> Column:
+    """Parameters as ordered ``array<struct<name, value>>`` of display text.
+
+    ``nested_texts`` holds the texts of all values where some of them are nested, else NULL.
+    """
+    return F.transform(params, lambda e, i: F.struct(
+        _param_name(e).alias("name"),
+        F.when(nested_texts.isNotNull(), F.get(nested_texts, i)).otherwise(J.scalar_text(J.shown_value(J.get(e, "value")))).alias("value")))
 
 
 def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
@@ -171,11 +176,11 @@ def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
     found = c("_hit").isNotNull()
     fb_cur_v = F.when(c("_rv_obj"), J.get(c("_rv"), "currency"))
 
-    def blank(x: str, xs: str) -> Column:
-        return c(x).isNull() | J.is_json_null(c(x)) | F.coalesce(c(xs) == "", F.lit(False))
-
-    url = (F.when(c("_us") != "", c("_us")).when(c("_fus") != "", c("_fus"))
-           .when(blank("_u", "_us") & blank("_fu", "_fus") & c("_rus").isNotNull(), resolve_relative_url(c("_rus"))))
+    # An empty value of any kind gives way to full_url; only a missing one lets relative_url in.
+    empty = c("_u").isNull() | F.to_json(c("_u")).rlike(r'^(null|""|false|-?0(\.0*)?(E.*)?|\[\]|\{\})$')
+    raw_url = F.when(empty, c("_fu")).otherwise(c("_u"))
+    url = (F.when(raw_url.isNull() | J.is_json_null(raw_url), resolve_relative_url(c("_rus")))
+           .when(empty, c("_fus")).otherwise(c("_us")))
     s6 = s5.select(
         "*",
         _whole_number(c("_id_raw")).alias("id"),
@@ -200,7 +205,10 @@ def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
         .when(~cur_ok, F.lit("bad_currency"))
         .when(~params_ok, F.lit("bad_params"))
     )
-    extra = [offer_params_column(c("_params")).alias("params")] if params else []
+    if params:
+        nested = F.exists(c("_params"), lambda e: J.is_nested(J.shown_value(J.get(e, "value"))))
+        s6 = s6.withColumn("_texts", J.nested_texts(F.when(nested, c("_params_v"))))
+    extra = [offer_params_column(c("_params"), c("_texts")).alias("params")] if params else []
     s7 = s6.select(
         "*",
         J.as_string(c("_cur_v")).alias("price_currency"),

@@ -1,14 +1,18 @@
 """The whole refresh: landed inputs + previous snapshot → next snapshot, resumable.
 
-Steps run in a fixed order, each reading the previous step's written output:
+Steps run in a fixed order, each reading the written output of those before:
 
-    load → reconcile deletions → geocode → nearest metro
+    quarantine → batch → stations → load → reconcile deletions → geocode → nearest metro → summary
 
 Each finished step is written under the run's folder in the shared workspace and marked done
 by a small marker file; a restarted run skips finished steps and continues from the last one.
+A run is known by its inputs' files and its run time, so changed inputs start a new run.
 The final snapshot becomes current by one atomic pointer switch, and the previous snapshot is
 only ever read. Writing every step also cuts lineage, so a lost executor only recomputes
 the step in flight.
+
+Runs that share a ``published`` folder follow each other: each starts from the snapshot that is
+current there, and the first from the landed ``listings``.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +29,8 @@ from kvartal.operators import cleaning, deletions, geocode, merge, offers, spati
 from kvartal.sources import sinks
 from kvartal.sources.tables import LISTING_COLUMNS, Tables
 
-STEPS = ["quarantine", "stations", "loaded", "reconciled", "geocoded", "final"]
+#: Landed tables that a refresh reads.
+INPUTS = ["listings", "offer_pages", "crawl_runs", "liveness_probes", "geocoder_responses", "station_responses"]
 
 
 def stored_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -51,15 +57,18 @@ class RefreshRun:
     tables_dir: str
     run_ts: datetime
     run_id: str = ""
+    published: str = ""
     root: str = ""
     outputs: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         if not self.run_id:
-            digest = hashlib.sha256(f"{self.tables_dir}|{self.run_ts.isoformat()}".encode()).hexdigest()[:16]
-            self.run_id = digest
+            files = sinks.fingerprint(self.spark, [f"{self.tables_dir.rstrip('/')}/{name}.parquet" for name in INPUTS])
+            known_by = f"{self.tables_dir}|{self.published}|{self.run_ts.isoformat()}|{files}"
+            self.run_id = hashlib.sha256(known_by.encode()).hexdigest()[:16]
         if not self.root:
             self.root = f"{sinks.workspace(self.spark)}/refresh/{self.run_id}"
+        self.published = self.published or self.root
 
     @property
     def ts(self) -> Column:
@@ -83,39 +92,52 @@ class RefreshRun:
         self.outputs[step] = df
         return df
 
+    @cached_property
+    def _ingested(self) -> tuple[dict[str, DataFrame], DataFrame]:
+        return stored_batch(Tables(self.spark, self.tables_dir))
+
+    def _previous(self) -> DataFrame:
+        """The snapshot that this run started from, also when it is restarted after others."""
+        base = self._done_path("base")
+        if base is None:
+            base = sinks.current(self.spark, f"{self.published}/CURRENT") or ""
+            sinks.write_text(self.spark, self._marker("base"), base)
+        return merge.conform(self.spark.read.parquet(base)) if base else Tables(self.spark, self.tables_dir).listings
+
     def run(self, stop_after: str | None = None) -> DataFrame | None:
         """Run (or resume) every step; ``stop_after`` halts after that step, as an interruption would."""
-        t = Tables(self.spark, self.tables_dir)
-        plan, stored = stored_batch(t)
-        self.outputs["batch"] = stored
-        self._step("quarantine", lambda: quarantine(plan))
-        if stop_after == "quarantine":
-            return None
-        st = self._step("stations", lambda: stations.ingest_stations(stations.extract_stations(t.station_responses)))
-        if stop_after == "stations":
-            return None
-        loaded = self._step("loaded", lambda: merge.load(t.listings, stored, self.ts))
-        if stop_after == "loaded":
-            return None
-        rec = self._step("reconciled", lambda: deletions.reconcile(loaded, t.liveness_probes, self.ts))
-        if stop_after == "reconciled":
-            return None
-        geo = self._step("geocoded", lambda: geocode.geocode(rec.select(*LISTING_COLUMNS), t.geocoder_responses, self.ts))
-        if stop_after == "geocoded":
-            return None
-        final = self._step("final", lambda: spatial.fill_metro_distance(geo.select(*LISTING_COLUMNS), st, self.ts))
-        snapshot_path = self._done_path("final")
-        sinks.publish(self.spark, f"{self.root}/CURRENT", snapshot_path)
-        return merge.conform(final)
+        t, done = Tables(self.spark, self.tables_dir), self.outputs
+        steps = {
+            "quarantine": lambda: quarantine(self._ingested[0]),
+            "batch": lambda: self._ingested[1],
+            "stations": lambda: stations.ingest_stations(stations.extract_stations(t.station_responses)),
+            "loaded": lambda: merge.load(self._previous(), done["batch"], self.ts),
+            "reconciled": lambda: deletions.reconcile(done["loaded"], t.liveness_probes, self.ts),
+            "geocoded": lambda: geocode.geocode(done["reconciled"].select(*LISTING_COLUMNS), t.geocoder_responses, self.ts),
+            "final": lambda: spatial.fill_metro_distance(done["geocoded"].select(*LISTING_COLUMNS), done["stations"], self.ts),
+            "summary": self._counts,
+        }
+        for step, build in steps.items():
+            self._step(step, build)
+            if step == stop_after:
+                return None
+        if self._done_path("published") is None:
+            sinks.publish(self.spark, f"{self.published}/CURRENT", self._done_path("final"))
+            sinks.write_text(self.spark, self._marker("published"), self.published)
+        return self.snapshot()
 
     def snapshot(self) -> DataFrame:
-        path = sinks.current(self.spark, f"{self.root}/CURRENT")
+        """The listings as this run left them."""
+        path = self._done_path("final")
         if path is None:
             raise RuntimeError("refresh run has not finished")
         return merge.conform(self.spark.read.parquet(path))
 
     def summary(self) -> DataFrame:
-        """Counts of a finished run, step by step, from the written step outputs."""
+        """Counts of a finished run, step by step."""
+        return self.outputs["summary"]
+
+    def _counts(self) -> DataFrame:
         o = self.outputs
         batch = o["batch"].select(F.count(F.lit(1)).alias("n"))
         n_batch = batch.scalar()

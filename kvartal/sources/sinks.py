@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WORKSPACE_KEY = "spark.checkpoint.dir"
 
@@ -38,15 +39,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling temp file, then rename over."""
+    """Write a small text file so that readers find either the old text or the new one.
+
+    The text goes to a temporary file beside it, which then takes its place in a single rename.
+    """
     jvm, fs, jpath = _jvm_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -76,6 +82,13 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> Data
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Changes whenever a file under ``paths`` is added, removed or rewritten. Reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{found.n}-{found.h}"
+
+
 def new_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used path under the workspace."""
     return "/".join([workspace(spark), *parts, uuid.uuid4().hex])

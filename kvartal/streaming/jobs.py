@@ -14,6 +14,7 @@ late rows update their own window and nothing is dropped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -41,8 +42,8 @@ def _accumulating(spark: SparkSession, state_dir: str, rebuild: Callable[[DataFr
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/landed/batch_id={batch_id}")
         landed = spark.read.parquet(f"{state_dir}/landed").drop("batch_id")
-        target = f"{state_dir}/snapshots/{batch_id}"
-        rebuild(landed).write.mode("overwrite").parquet(target)
+        target = f"{state_dir}/snapshots/{batch_id}-{uuid.uuid4().hex}"  # readers may still use a first attempt's
+        rebuild(landed).write.parquet(target)
         sinks.publish(spark, f"{state_dir}/CURRENT", target)
     return handle
 
@@ -128,9 +129,9 @@ def hourly_offer_counts(spark: SparkSession, folder: str, state_dir: str, file_g
                    F.count_if(late).alias("late_rows")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = f"{state_dir}/windows/{batch_id}"
+        target = f"{state_dir}/windows/{batch_id}-{uuid.uuid4().hex}"
         batch.select(F.col("w.start").alias("window_start"), "rows", "ok_pages", "offers", "late_rows") \
-            .write.mode("overwrite").parquet(target)
+            .write.parquet(target)
         sinks.publish(spark, f"{state_dir}/CURRENT", target)
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(handle)
