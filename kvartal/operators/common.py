@@ -10,22 +10,26 @@ def latest_per_key(df: DataFrame, keys: list[str], ts: str, payload: list[str])
     """One row per key: the payload of the row with the latest ``ts``.
 
     ``tied`` is true when rows that differ in the payload share that latest time; exact copies
-    count once. Both extremes come from ``max``/``min`` over structs, which aggregate partially
-    on the map side, so a key with millions of copies never lands whole in one task.
+    count once. The largest and the smallest hash at that time tell, so the payload itself is
+    kept once. Both aggregate partially on the map side, so a key with millions of copies never
+    lands whole in one task.
     """
-    hi = F.max(F.struct(F.col(ts).alias("t"), *[F.col(c) for c in payload])).alias("_hi")
-    lo = F.min(F.struct((F.lit(0) - F.unix_micros(F.col(ts))).alias("t"), *[F.col(c) for c in payload])).alias("_lo")
-    agg = df.groupBy(*keys).agg(hi, lo)
-    same = F.lit(True)
-    for c in payload:
-        same = same & F.col("_hi")[c].eqNullSafe(F.col("_lo")[c])
+    hashed = df.withColumn("_hash", F.xxhash64(*payload))
+    agg = hashed.groupBy(*keys).agg(
+        F.max(F.struct(F.col(ts).alias("t"), "_hash", *payload)).alias("_hi"),
+        F.max(F.struct(F.col(ts).alias("t"), F.bitwise_not("_hash").alias("inverse"))).alias("_lo"))
     return agg.select(
         *keys,
         F.col("_hi")["t"].alias(ts),
         *[F.col("_hi")[c].alias(c) for c in payload],
-        (~same).alias("tied"),
+        (F.col("_hi")["_hash"] != F.bitwise_not(F.col("_lo")["inverse"])).alias("tied"),
     )
 
 
+def utc(time: Column | str) -> Column:
+    """A time whose date and clock parts are those of UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(time, F.current_timezone())
+
+
 def is_2xx(status: Column) -> Column:
     return F.coalesce((status >= 200) & (status <= 299), F.lit(False))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvartal.functions.text import strip_ws
+from kvartal.operators.common import utc
 
 
 def dedupe_rates(rates: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def convert_asof(clean: DataFrame, rates: DataFrame) -> DataFrame:
     last_day = usd.select(F.max("rate_date")).scalar()
     cal = usd.select(F.col("rate_date").alias("_day"), F.col("published_date").alias("_pub"),
                      F.col("rate_to_uzs").cast("double").alias("_rate"))
-    seen = clean.withColumn("seen_date", F.to_date("fetched_at"))
+    seen = clean.withColumn("seen_date", F.to_date(utc("fetched_at")))
     key = F.when(F.col("currency_original") == "USD", F.least(F.col("seen_date"), last_day))
     j = seen.withColumn("_day", key).join(cal, "_day", "left")
     usd_row = F.col("currency_original") == "USD"
