@@ -54,8 +54,19 @@ def _buckets(size: int):
     return hashed
 
 
+def _join(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of each i and j in place; every member holds the first place of its group."""
+    while len(i):
+        a, b = group[i], group[j]
+        apart = a != b
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group[:] = group[group]
+
+
 def _compare(bucket: pa.Table, cosine: float) -> pa.Table:
-    """(a, b, links): for vector a its number of new links, and one vector b that leads to its group."""
+    """(a, b, links): for vector a its number of new links, and the first vector b that they lead to, directly or over others."""
     bucket = bucket.sort_by([("table", "ascending"), ("label", "ascending"), ("bucket", "ascending"), ("low", "ascending"), ("high", "ascending")])
     node, weight, block = (bucket[c].to_numpy() for c in ("node", "weight", "block"))
     x = bucket["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(node), -1)
@@ -67,6 +78,7 @@ def _compare(bucket: pa.Table, cosine: float) -> pa.Table:
     found, start = [], 0
     for end in ends:
         table, _, _, low, high = keys[start]
+        group, links = np.arange(end - start), np.zeros(end - start, np.int64)
         for at in range(start, end, 1024):  # a strip of the bucket against the whole bucket
             i, j = np.nonzero(x[at:min(at + 1024, end)] @ x[start:end].T >= cosine)
             i, j = i + at, j + start
@@ -76,7 +88,10 @@ def _compare(bucket: pa.Table, cosine: float) -> pa.Table:
             i, j = i[once], j[once]
             if len(i):
                 near, first = np.unique(i, return_index=True)
-                found.append((node[near], np.minimum.reduceat(node[j], first), np.add.reduceat(weight[j], first)))
+                links[near - start] = np.add.reduceat(weight[j], first)
+                _join(group, i - start, j - start)
+        near = np.flatnonzero(links)
+        found.append((node[start + near], node[start + group[near]], links[near]))
         start = end
     a, b, links = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
     return pa.table({"a": a, "b": b, "links": links})

@@ -82,6 +82,18 @@ def test_vectors_equal_brute_force(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (len(links.get(i, ())), min(reached), i == min(reached))
 
 
+def test_chains_of_vectors_stay_whole(spark):
+    source = np.random.default_rng(11)
+    rows = []
+    for chain in range(20):  # neighbours are 8 degrees apart, others at least 16; ids in mixed order
+        a, b = np.linalg.qr(source.normal(size=(16, 2)))[0].T
+        for k, place in enumerate(source.permutation(12)):
+            angle = math.radians(8 * k)
+            rows.append((chain * 12 + int(place), (a * math.cos(angle) + b * math.sin(angle)).tolist(), chain))
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    assert all(r.component_id == r.vec_id // 12 * 12 for r in found) and sum(r.n_links for r in found) == 20 * 22
+
+
 def fewest(counts):
     """Martello and Toth's lower bound of bins: pieces over half a bin never share one."""
     size, best = len(counts) - 1, 0
