@@ -4,7 +4,9 @@
 2. ProbMinHash: each shingle of five words arrives at random registers after exponential times whose
    rate is its count in the text, and a register keeps the shingle that comes first. A shingle stops
    as soon as its next arrival is later than all registers' values. The share of registers in which
-   two texts agree estimates the probability Jaccard similarity of their weighted shingles.
+   two texts agree estimates the probability Jaccard similarity of their weighted shingles. A second
+   signature gives all shingles the rate 1 and so estimates the plain Jaccard similarity, however
+   often a text repeats a passage. For a text that repeats none, the two are the same.
 3. Banding: texts that agree in all registers of a band are candidates. Each is linked to the smallest
    of its bucket only, so a bucket of any size gives one link a text.
 4. Verification: within each group of candidates, a breadth-first search compares a text with those
@@ -31,7 +33,7 @@ from kvartal.llm.shingles import distinct, mixed, shingles
 from kvartal.operators.components import components
 
 SIMILARITY = 0.8
-#: Registers in a band, and bands: a pair of similarity 0.8 shares none with a chance of 3 in a million.
+#: Registers in a band, and bands of a signature: a pair of similarity 0.8 shares none with a chance of 3 in a million.
 ROWS, BANDS = 5, 32
 #: Shingles that one task compares at a time.
 BLOCK = 4_000_000
@@ -60,15 +62,20 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
 
 @arrow_udf(ArrayType(LongType()))
 def _bands(texts: pa.Array) -> pa.Array:
-    """A hash for each band of each text; none for a text without a word."""
+    """The different hashes of each text's bands in both signatures; none for a text without a word."""
     def make(part: pa.Array) -> pa.Array:
         text, element, count = distinct(*shingles(part))
-        kept = signatures(text, element, count.astype(float), len(part), ROWS * BANDS).reshape(-1, BANDS, ROWS)
-        band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), kept.shape[:2])
+        plain = signatures(text, element, np.ones(len(text)), len(part), ROWS * BANDS)
+        repeats = np.bincount(text[count > 1], minlength=len(part)) > 0
+        some, weighted = repeats[text], plain.copy()
+        weighted[repeats] = signatures((np.cumsum(repeats) - 1)[text[some]], element[some], count[some].astype(float), int(repeats.sum()), ROWS * BANDS)
+        kept = np.stack([plain, weighted], 1).reshape(-1, 2, BANDS, ROWS)
+        band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), kept.shape[:3])
         for row in range(ROWS):
-            band = mixed(band * np.uint64(3) + kept[:, :, row])
-        size = np.where(np.bincount(text, minlength=len(part)) > 0, BANDS, 0)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(size)).astype(np.int32), band[size > 0].ravel().view(np.int64))
+            band = mixed(band * np.uint64(3) + kept[..., row])
+        new = np.broadcast_to((np.bincount(text, minlength=len(part)) > 0)[:, None, None], band.shape).copy()
+        new[:, 1] &= band[:, 1] != band[:, 0]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(new.sum((1, 2)))).astype(np.int32), band[new].view(np.int64))
 
     return words.by_group(make, texts, pa.list_(pa.int64()))
 

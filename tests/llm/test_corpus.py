@@ -56,6 +56,16 @@ def test_near_copies_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "score", "words"]
 
 
+def test_near_copies_that_repeat_a_passage_more_often(spark):
+    texts = []
+    for k in range(12):
+        body, footer = prose(300, 100 + k), prose(10, 200 + k)
+        texts += [f"{body} {footer} {footer}", " ".join([body, *[footer] * 60])]
+    assert all(jaccard(*texts[i:i + 2]) == 1 for i in range(0, 24, 2))
+    found = near_copies.near_copies(table(spark, texts)).collect()
+    assert all(r.group_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_no_documents(spark):
     none = table(spark, ["x"]).where("false")
     assert near_copies.near_copies(none).isEmpty()
