@@ -3,9 +3,10 @@
 The page becomes a tree of its block elements. Each block of text earns points for its length and its
 commas and passes them to the elements around it, halved at each level; an element's points are
 discounted by the share of its text that stands in links. The best element is the main container; an
-article around it takes its place, else siblings that look like text are kept as well. Menus, headers,
-footers, sidebars, notices, adverts, forms and comments are known by their tags, roles and class
-names, and never count.
+article around it takes its place. Without one, the text may be spread over rows and columns, so what
+stands beside the main container at any level is kept as well, unless it is mostly links. Menus,
+headers, footers, sidebars, notices, adverts, forms and comments are known by their tags, roles and
+class names, and never count.
 
 Null and empty pages give an empty text. Broken markup is read as far as it goes.
 """
@@ -151,20 +152,19 @@ def main_text(html: str) -> str:
     article = next((e for tag in ("article", "main") for e in best.around() if e.tag == tag), None)
     kept = article or best
 
-    def belongs(element: Element, text: str) -> bool:
-        inside = None
+    main = {id(e) for e in ([article] if article else best.around())}
+
+    def belongs(element: Element) -> bool:
+        branch = None
         for above in element.around():
-            if above.tag in ("ul", "ol", "div", "section") and above is not kept and above.link_share() > 0.8:
+            if id(above) in main:
+                return above is kept or branch is None or branch.tag in HEADINGS or branch.link_share() <= 0.8
+            if above.tag in ("ul", "ol", "div", "section") and above.link_share() > 0.8:
                 return False  # a list of links
-            if above is kept:
-                return True
-            if above.parent is kept.parent and inside is None:
-                inside = above
-        if article or inside is None:
-            return False
-        return (inside.tag in HEADINGS or inside.points >= 0.2 * kept.points or inside.tag == "p" and len(text) > 20) and inside.link_share() < 0.25
+            branch = above
+        return False
 
-    return "\n".join(text for element, text in page.blocks if belongs(element, text))
+    return "\n".join(text for element, text in page.blocks if belongs(element))
 
 
 def extracted(html: str = "html") -> Column:

@@ -219,3 +219,12 @@ def test_main_text_leaves_out_what_surrounds_it():
     end.<ul><li>a<li>b</ul><div class="ad">Buy!</div></div><div id="comments"><p>Nice, very nice, very, very nice</div></div><form>Name</form><footer>(c)</footer>"""
     assert pages.main_text(page) == "Title\nFirst, a long paragraph, with commas, and more words than the others have.\nSecond one, also long, really, link end.\na\nb"
     assert pages.main_text("") == "" and pages.main_text("plain") == "plain" and pages.main_text("<p>a &amp; b &lt") == "a & b <"
+
+
+def test_main_text_spread_over_rows():
+    # a page made up for this test
+    rows = [prose(80, 50), prose(80, 51), "A short closing remark.", prose(80, 52)]
+    page = ("<body><div><div><h1>Title</h1></div></div><div><a href=a>Home</a> <a href=b>News</a></div><div>"
+            + "".join(f"<div class=row><div><p>{row}</p></div></div>" for row in rows) + "</div><table><tr><td><a href=c>Archive</a></table>")
+    assert pages.main_text(page) == "\n".join(["Title", *rows])
+    assert pages.main_text(f"<div><div><p>{rows[0]}</div><section>{rows[2]}</section></div>") == f"{rows[0]}\n{rows[2]}"
