@@ -3,7 +3,7 @@
 The page becomes a tree of its block elements. Each block of text earns points for its length and its
 commas and passes them to the elements around it, halved at each level; an element's points are
 discounted by the share of its text that stands in links. The best element is the main container; an
-article around it takes its place. Without one, the text may be spread over rows and columns, so what
+article around it takes its place, with its lists of links. Without one, the text may be spread over rows and columns, so what
 stands beside the main container at any level is kept as well, unless it is mostly links. Menus,
 headers, footers, sidebars, notices, adverts, forms and comments are known by their tags, roles and
 class names, and never count.
@@ -159,7 +159,7 @@ def main_text(html: str) -> str:
         for above in element.around():
             if id(above) in main:
                 return above is kept or branch is None or branch.tag in HEADINGS or branch.link_share() <= 0.8
-            if above.tag in ("ul", "ol", "div", "section") and above.link_share() > 0.8:
+            if not article and above.tag in ("ul", "ol", "div", "section") and above.link_share() > 0.8:
                 return False  # a list of links
             branch = above
         return False

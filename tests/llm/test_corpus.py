@@ -228,3 +228,11 @@ def test_main_text_spread_over_rows():
             + "".join(f"<div class=row><div><p>{row}</p></div></div>" for row in rows) + "</div><table><tr><td><a href=c>Archive</a></table>")
     assert pages.main_text(page) == "\n".join(["Title", *rows])
     assert pages.main_text(f"<div><div><p>{rows[0]}</div><section>{rows[2]}</section></div>") == f"{rows[0]}\n{rows[2]}"
+
+
+def test_main_text_keeps_lists_of_links_in_an_article():
+    # a page made up for this test
+    parts = '<p>A paragraph, with commas, and some words.</p><div><a href=a>A linked sentence.</a></div><ul><li><a href=b>Source one</a><li><a href=c>Source two</a></ul>'
+    text = "A paragraph, with commas, and some words.\nA linked sentence.\nSource one\nSource two"
+    for tag in ("article", "main"):
+        assert pages.main_text(f"<body><div><a href=d>Home</a></div><{tag}>{parts}<nav><a href=e>Next</a></nav></{tag}>") == text
