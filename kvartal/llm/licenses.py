@@ -90,7 +90,10 @@ def evaluate(postfix: list[str]) -> tuple[set[str], float]:
             stack.append(({token}, freedom(token)))
             continue
         (more, b), (names, a) = stack.pop(), stack.pop()
-        stack.append((names, a) if token == "with" else (names | more, (max if token == "or" else min)(a, b)))
+        if token != "with":
+            names |= more
+            a = (max if token == "or" else min)(a, b)
+        stack.append((names, a))
     return stack[-1] if stack else (set(), 1.0)
 
 
@@ -114,7 +117,7 @@ def scan(text: str) -> dict:
         passed, at = (passed + padded.count(" ", at, start), start) if start >= at else (passed - padded.count(" ", start, at), start)
         if phrase == TAG:
             last = next(islice(WORD.finditer(text), passed + 2, None))
-            names, own = evaluate(expression := parse(text[last.end():].lstrip(" \t:")[:4096].split("\n")[0]))
+            names, own = evaluate(expression := parse(text[last.end():].split("\n", 1)[0].lstrip(" \t:")))
             expressions.append(" ".join(expression))
         elif phrase in BASE:
             places.append(passed)

@@ -185,6 +185,12 @@ def test_license_expressions_and_places():
     assert licenses.parse("MIT OR (") == ["mit"] and licenses.parse(") x") == [] and licenses.scan("")["n_words"] == 0
 
 
+def test_license_expression_of_any_length():
+    names = [*(f"made-up-{k}" for k in range(1000)), "gpl-3.0-only"]
+    found = licenses.scan(f"SPDX-License-Identifier: {' AND '.join(names)}\nor mit")
+    assert found["labels"] == ",".join(sorted(names)) and found["score"] == 0.4
+
+
 @needs_tokenizers
 def test_pieces_round_trip_and_best_segmentation(spark):
     vocabulary = pieces.Vocabulary.load(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
