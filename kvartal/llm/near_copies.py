@@ -144,8 +144,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     buckets = signed.groupBy("node").agg(F.min("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
     near = written(components(buckets.join(shared, "band").select(F.col("node").alias("a"), "b")), "candidates")
-    first = signed.join(near, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = text.select("doc_id", "text", node).join(first, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
+    first = signed.join(near, "node", "left_semi").groupBy(F.col("node").alias("_node")).agg(F.min("doc_id").alias("_id"))
+    chosen = (text.select("doc_id", "text", node).join(first, (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+              .dropDuplicates(["node"]))
     sets = written(chosen.select("node", _shingle_sets("text").alias("shingles")).join(near, "node"), "shingle_sets")
     group = components(_verified(sets, similarity))
     named = signed.select("doc_id", "node").join(group, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("group"))

@@ -66,6 +66,14 @@ def test_near_copies_that_repeat_a_passage_more_often(spark):
     assert all(r.group_id == r.doc_id // 2 * 2 for r in found)
 
 
+def test_near_copies_without_ids(spark):
+    text = prose(200, 30)
+    docs = spark.createDataFrame([(None, text, "x", 1), (None, text, "x", 1), (7, text + " end", "x", 1), (None, prose(200, 31), "x", 1)], DOCS)
+    found = near_copies.near_copies(docs).collect()
+    assert Counter(r.group_id for r in found) == {7: 3, None: 1}
+    assert near_copies.one_of_each(docs).count() == 2
+
+
 def test_no_documents(spark):
     none = table(spark, ["x"]).where("false")
     assert near_copies.near_copies(none).isEmpty()
