@@ -8,18 +8,21 @@ pairs found. Buckets are compared in blocks, and a task returns counts and one l
 pairs.
 
 With the steps below, a pair of cosine 0.98 is missed with a chance of about 1 in 20,000, a closer one
-far less often. Vectors that are null, of another length than the first, zero, or hold a null or
-non-finite component, and vectors without a label, link with nothing.
+far less often. Only vectors of the same length link. Vectors that are null, empty, zero, or hold a
+null or non-finite component, and vectors without a label, link with nothing.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, LongType
 
 from kvartal.llm.frames import written
 from kvartal.operators.components import components
@@ -32,26 +35,29 @@ BLOCK = 4096
 MEMBERS = 20_000
 
 
-def _buckets(size: int):
-    """A function from vectors to a bucket number for each table; none for vectors that can't link."""
+@lru_cache(4)
+def _projections(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng(size)
     axes, shift = draw.normal(size=(size, TABLES * PROJECTIONS)), draw.uniform(0, STEP, TABLES * PROJECTIONS)
-    mix = draw.integers(1, 2**62, (TABLES, PROJECTIONS)) * 2 + 1
-
-    @arrow_udf("array<bigint>")
-    def hashed(vectors: pa.Array) -> pa.Array:
-        whole = pc.fill_null(pc.equal(pc.list_value_length(vectors), size), False).to_numpy(zero_copy_only=False)
-        x = vectors.filter(pa.array(whole)).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
+    return axes, shift, draw.integers(1, 2**62, (TABLES, PROJECTIONS)) * 2 + 1
+
+
+@arrow_udf(ArrayType(LongType()))
+def _buckets(vectors: pa.Array) -> pa.Array:
+    """A bucket number for each table, among vectors of the same length; none for vectors that can't link."""
+    sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    hashes, able = np.zeros((len(vectors), TABLES), np.int64), np.zeros(len(vectors), bool)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        axes, shift, mix = _projections(size)
+        at = np.flatnonzero(sizes == size)
+        x = vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
         with np.errstate(all="ignore"):
             unit = x / np.abs(x).max(1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        able = np.isfinite(unit).all(1)
-        steps = np.floor((unit[able] @ axes + shift) / STEP).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
-        count = np.zeros(len(vectors), np.int64)
-        count[np.flatnonzero(whole)[able]] = TABLES
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(count)).astype(np.int32), (steps * mix).sum(2).ravel())
-
-    return hashed
+        finite = np.isfinite(unit).all(1)
+        steps = np.floor((unit[finite] @ axes + shift) / STEP).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
+        hashes[at[finite]], able[at[finite]] = (steps * mix).sum(2), True
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(able * TABLES)).astype(np.int32), hashes[able].ravel())
 
 
 def _join(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
@@ -100,21 +106,20 @@ def _compare(bucket: pa.Table, cosine: float) -> pa.Table:
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """vec_id, n_links, component_id (the smallest id reachable by links) and kept, for each vector."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"), F.col("embedding").cast("array<float>"))
-    first = rows.where("size(embedding) > 0").select(F.size("embedding")).first()
     node = F.when(F.col("label").isNotNull() & F.col("embedding").isNotNull(), F.xxhash64("label", "embedding")).alias("node")
     own = rows.withColumn("node", node)
     nodes = written(own.where("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("weight"))
-                    .withColumn("buckets", _buckets(first[0] if first else 1)("embedding")).where("size(buckets) > 0"), "vectors")
-    members = nodes.select("node", "label", F.posexplode("buckets").alias("table", "bucket"))
-    full = members.groupBy("table", "label", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+                    .withColumn("size", F.size("embedding")).withColumn("buckets", _buckets("embedding")).where("size(buckets) > 0"), "vectors")
+    members = nodes.select("node", "label", "size", F.posexplode("buckets").alias("table", "bucket"))
+    full = members.groupBy("table", "label", "size", "bucket").agg(F.count("*").alias("n")).where("n > 1")
     parts = max(1, nodes.count() * TABLES // MEMBERS)
     blocks = F.ceil(F.col("n") / BLOCK)
     block = F.pmod(F.xxhash64("node"), blocks)
     pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda k: F.struct(F.least(k, block).alias("low"), F.greatest(k, block).alias("high")))
-    dealt = (members.join(full, ["table", "label", "bucket"]).select("node", "table", "bucket", block.alias("block"), F.explode(pairs).alias("pair"))
+    dealt = (members.join(full, ["table", "label", "size", "bucket"]).select("node", "table", "bucket", block.alias("block"), F.explode(pairs).alias("pair"))
              .select("*", "pair.*").join(nodes, "node")
              .withColumn("part", F.pmod(F.xxhash64("table", "label", "bucket", "pair"), F.lit(parts))).drop("pair"))
-    found = written(dealt.groupBy("part").applyInArrow(lambda t: _compare(t, cosine), "a bigint, b bigint, links bigint"), "vector_links")
+    found = written(dealt.groupBy("size", "part").applyInArrow(lambda t: _compare(t, cosine), "a bigint, b bigint, links bigint"), "vector_links")
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     group = components(found)
     known = written(own.drop("embedding", "label").join(nodes.select("node", "weight"), "node", "left")

@@ -112,6 +112,15 @@ def test_chains_of_vectors_stay_whole(spark):
     assert all(r.component_id == r.vec_id // 12 * 12 for r in found) and sum(r.n_links for r in found) == 20 * 22
 
 
+def test_vectors_of_several_lengths(spark):
+    source, rows = np.random.default_rng(12), []
+    for k, (size, label) in enumerate([(3, 0), (16, 0), (16, 1), (24, 1), (24, 2)]):
+        x = source.normal(size=size)
+        rows += [(2 * k, x.tolist(), label), (2 * k + 1, (x + 0.001).tolist(), label)]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    assert len(found) == 10 and all((r.n_links, r.component_id) == (1, r.vec_id // 2 * 2) for r in found)
+
+
 def fewest(counts):
     """Martello and Toth's lower bound of bins: pieces over half a bin never share one."""
     size, best = len(counts) - 1, 0
