@@ -9,6 +9,8 @@ their kind has been checked.
 from __future__ import annotations
 
 import json
+import sys
+from collections.abc import Callable
 from decimal import Decimal
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, StringType, VariantVal
 
 from kvartal.functions.numbers import python_float_text
+from kvartal.functions.text import let
 
 
 def parse(text: Column) -> Column:
@@ -35,18 +38,35 @@ def get(v: Column, key: str) -> Column:
     return F.try_variant_get(v, key_path(key), "variant")
 
 
+def _all_variant(names: list[str]) -> str:
+    return f"struct<{','.join(f'{n}:variant' for n in names)}>"
+
+
+def fields(v: Column, names: list[str]) -> Column:
+    """Several keys of an object at once, each as by :func:`get`; SQL NULL when ``v`` is not an object."""
+    return F.try_variant_get(v, "$", _all_variant(names))
+
+
+def list_of_fields(v: Column, names: list[str]) -> Column:
+    """:func:`fields` of each item of a list; SQL NULL when ``v`` is not a list."""
+    return F.try_variant_get(v, "$", f"array<{_all_variant(names)}>")
+
+
 def kind(v: Column) -> Column:
-    """JSON kind of a variant: object, array, string, number, boolean or null (SQL NULL if absent)."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
+    """JSON kind of a variant: object, array, string, integer, number (any other), boolean or null (SQL NULL if absent)."""
+    return let(F.schema_of_variant(v), lambda s: (
+        F.when(s.startswith("OBJECT"), F.lit("object"))
         .when(s.startswith("ARRAY"), F.lit("array"))
         .when(s == "STRING", F.lit("string"))
         .when(s == "BOOLEAN", F.lit("boolean"))
         .when(s == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+        .when(_is_integer(s), F.lit("integer"))
+        .when(s.isNotNull(), F.lit("number"))))
+
+
+def by_kind(v: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of a value and its kind, each worked out once; SQL NULL for an absent value."""
+    return let(F.struct(v.alias("v"), kind(v).alias("kind")), lambda e: use(e["v"], e["kind"]))
 
 
 def is_object(v: Column) -> Column:
@@ -70,16 +90,14 @@ def is_present(v: Column) -> Column:
     return v.isNotNull()
 
 
-def is_integer_kind(v: Column) -> Column:
+def _is_integer(s: Column) -> Column:
     # JSON integers that overflow a long arrive as DECIMAL(p,0) with p >= 19; smaller decimals
     # always come from literals written with a fraction or exponent.
-    s = F.schema_of_variant(v)
-    big = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") >= 19
-    return F.coalesce(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | big, F.lit(False))
+    return s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def is_number(v: Column) -> Column:
-    return F.coalesce(kind(v) == "number", F.lit(False))
+    return F.coalesce(kind(v).isin("integer", "number"), F.lit(False))
 
 
 def is_boolean(v: Column) -> Column:
@@ -106,15 +124,14 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def scalar_text(v: Column) -> Column:
+def scalar_text(v: Column, kind_of_v: Column) -> Column:
     """Display text of a JSON scalar: strings as is, integers as digits, other numbers in
     shortest round-trip form ('.0' when whole), booleans as True/False; NULL for null."""
-    s = F.schema_of_variant(v)
     return (
-        F.when(s == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(s == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(is_integer_kind(v), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), python_float_text(F.try_variant_get(v, "$", "double")))
+        F.when(kind_of_v == "string", F.try_variant_get(v, "$", "string"))
+        .when(kind_of_v == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+        .when(kind_of_v == "integer", F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
+        .when(kind_of_v == "number", python_float_text(F.try_variant_get(v, "$", "double")))
     )
 
 
@@ -123,10 +140,6 @@ def shown_value(v: Column) -> Column:
     return F.coalesce(get(v, "label"), get(v, "value"), v)
 
 
-def is_nested(v: Column) -> Column:
-    return is_object(v) | is_array(v)
-
-
 def display_text(value: object) -> str | None:
     """Display text of a parsed JSON value of any depth, by the rules of :func:`scalar_text`.
 
@@ -155,4 +168,6 @@ def nested_texts(params: pa.Array) -> pa.Array:
         items = variant and VariantVal(variant["value"], variant["metadata"]).toPython()
         return items and [display_text(i.get("value")) if isinstance(i, dict) else None for i in items]
 
+    # The JSON parser takes up to 1,000 levels, at each of which reading a variant calls a few functions.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 20_000))
     return pa.array([texts(v) for v in params.to_pylist()], pa.list_(pa.string()))

@@ -8,10 +8,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kvartal.functions.text import ascii_digits
+from kvartal.functions.text import ascii_digits, let
 
 _PLAIN_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _FLOAT_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -27,7 +29,10 @@ def parse_separated_number(text: Column) -> Column:
     is a thousands mark; otherwise it is the decimal mark. Anything else (a repeated mark, a lone
     mark) is unreadable and gives NULL.
     """
-    c = ascii_digits(F.regexp_replace(text, r"(?U)[^\d.,]", ""))
+    return let(ascii_digits(F.regexp_replace(text, r"(?U)[^\d.,]", "")), _read_marks)
+
+
+def _read_marks(c: Column) -> Column:
     n_dot = F.length(c) - F.length(F.replace(c, F.lit("."), F.lit("")))
     n_comma = F.length(c) - F.length(F.replace(c, F.lit(","), F.lit("")))
     last_mark = F.regexp_extract(c, r"([.,])[^.,]*$", 1)
@@ -42,7 +47,7 @@ def parse_separated_number(text: Column) -> Column:
               F.when(F.length(after_single) == 3, no_comma).otherwise(F.replace(c, F.lit(","), F.lit("."))))
         .otherwise(c)
     )
-    return F.when(normalized.rlike(_PLAIN_NUMBER), normalized.try_cast("double"))
+    return let(normalized, lambda n: F.when(n.rlike(_PLAIN_NUMBER), n.try_cast("double")))
 
 
 def parse_float_text(text: Column) -> Column:
@@ -55,7 +60,10 @@ def parse_float_text(text: Column) -> Column:
     t = F.regexp_replace(
         F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit(","), F.lit(".")), r"(?U)^\s+|\s+$", ""
     )
-    t = ascii_digits(t)
+    return let(ascii_digits(t), _float_literal)
+
+
+def _float_literal(t: Column) -> Column:
     lt = F.lower(t)
     return (
         F.when(t.rlike(_FLOAT_LITERAL), t.try_cast("double"))
@@ -65,17 +73,18 @@ def parse_float_text(text: Column) -> Column:
     )
 
 
-def _digits_and_point(x: Column) -> tuple[Column, Column]:
-    """Shortest significant digits D and point position P of |x|, so |x| = 0.D x 10^P."""
-    s = F.abs(x).cast("string")
-    int_part = F.regexp_extract(s, r"^([0-9]+)", 1)
-    frac_part = F.regexp_extract(s, r"^[0-9]+\.([0-9]*)", 1)
-    exp = F.coalesce(F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    combined = F.concat(int_part, frac_part)
-    lead = F.length(combined) - F.length(F.ltrim(combined, F.lit("0")))
-    digits = F.rtrim(F.ltrim(combined, F.lit("0")), F.lit("0"))
-    point = F.length(int_part) + exp - lead
-    return digits, point
+def _with_digits(x: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of the shortest significant digits D and point position P of |x|, so |x| = 0.D x 10^P."""
+    def parts(s: Column) -> Column:
+        int_part = F.regexp_extract(s, r"^([0-9]+)", 1)
+        exp = F.coalesce(F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+        return F.struct(F.concat(int_part, F.regexp_extract(s, r"^[0-9]+\.([0-9]*)", 1)).alias("all"), (F.length(int_part) + exp).alias("point"))
+
+    def trimmed(p: Column) -> Column:
+        led = F.ltrim(p["all"], F.lit("0"))
+        return F.struct(F.rtrim(led, F.lit("0")).alias("digits"), (p["point"] - F.length(p["all"]) + F.length(led)).alias("point"))
+
+    return let(let(let(F.abs(x).cast("string"), parts), trimmed), lambda p: use(p["digits"], p["point"]))
 
 
 def _plain(digits: Column, point: Column) -> Column:
@@ -104,38 +113,29 @@ def _sign(x: Column) -> Column:
 
 def plain_float_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, '.0' when whole, never an exponent."""
-    digits, point = _digits_and_point(x)
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(_special(x), F.concat(_sign(x), _plain(digits, point)))
+        F.coalesce(_special(x), F.concat(_sign(x), _with_digits(x, _plain)))
     )
 
 
 def python_float_text(x: Column) -> Column:
     """Text of a double in the repr style: plain between 1e-4 and 1e16, else ``d.ddde+XX``."""
-    digits, point = _digits_and_point(x)
-    sci_exp = point - 1
-    mantissa = F.when(F.length(digits) > 1,
-                      F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, F.lit(2), F.length(digits))))
-    mantissa = F.coalesce(mantissa, F.substring(digits, 1, 1))
-    sci = F.concat(mantissa, F.lit("e"), F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(sci_exp).cast("string"), 2, "0"))
-    body = F.when((digits != "") & ((sci_exp < -4) | (sci_exp >= 16)), sci).otherwise(_plain(digits, point))
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(_special(x), F.concat(_sign(x), body))
+        F.coalesce(_special(x), F.concat(_sign(x), _with_digits(x, _plain_or_exponent)))
     )
 
 
+def _plain_or_exponent(digits: Column, point: Column) -> Column:
+    sci_exp = point - 1
+    rest = F.substring(digits, F.lit(2), F.length(digits))
+    sci = F.concat(F.substring(digits, 1, 1), F.when(rest != "", F.lit(".")).otherwise(F.lit("")), rest, F.lit("e"),
+                   F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(sci_exp).cast("string"), 2, "0"))
+    return F.when((digits != "") & ((sci_exp < -4) | (sci_exp >= 16)), sci).otherwise(_plain(digits, point))
+
+
 def read_float_text(text: Column) -> Column:
-    """Read text as a float literal (surrounding white space ignored; exponent, inf and nan
-    allowed); NULL when it is not one. Pass a column reference: the input is read several times."""
-    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    lt = F.lower(t)
-    return (
-        F.when(t.rlike(_FLOAT_LITERAL), t.try_cast("double"))
-        .when(lt.rlike(_INF_LITERAL),
-              F.when(lt.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .when(lt.rlike(_NAN_LITERAL), F.lit(float("nan")))
-    )
+    """Read text as a float literal (surrounding white space ignored; exponent, inf and nan allowed); NULL when it is not one."""
+    return let(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), _float_literal)
 
 
 def read_int_text(text: Column) -> Column:

@@ -7,6 +7,7 @@ Java regexes only treat ``\\s``, ``\\d``, ``\\b`` and case-insensitivity in a Un
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -45,6 +46,11 @@ def ascii_digits(col: Column) -> Column:
     return F.translate(col, _DIGITS_FROM, _DIGITS_TO)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
@@ -77,7 +83,7 @@ def collapse_ws(col: Column) -> Column:
 
 def first_match(col: Column, pattern: str, group: int = 1) -> Column:
     """Text of the first match of ``pattern`` (the given group), NULL when there is none."""
-    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, group))
+    return F.nullif(F.regexp_extract(col, pattern, group), F.lit(""))  # no pattern here matches empty text
 
 
 def contains_any(col: Column, needles: list[str]) -> Column:

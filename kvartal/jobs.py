@@ -19,7 +19,7 @@ from kvartal.operators import (analytics, cleaning, deletions, geocode, graph, h
                                quality, rates, spatial, stations)
 from kvartal.functions.numbers import parse_separated_number
 from kvartal.plans import refresh as refresh_plan
-from kvartal.plans.refresh import RefreshRun, quarantine, stored_batch
+from kvartal.plans.refresh import RefreshRun, stored_batch
 from kvartal.sources import sinks
 from kvartal.sources.tables import Tables
 from kvartal.streaming import jobs as streams
@@ -39,48 +39,42 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 # ------------------------------------------------------------------ ingest
 
-def explode_offer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offers.explode_offer_pages(_t(spark, tables_dir).offer_pages)
-
+def _landed_offers(spark: SparkSession, tables_dir: str, *columns: str, fields=offers.offer_fields) -> DataFrame:
+    return offers.landed_offers(_t(spark, tables_dir).offer_pages, fields, *columns)
 
-def _exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offers.explode_offers(offers.landed_pages(_t(spark, tables_dir).offer_pages))
 
-
-def _fields(spark: SparkSession, tables_dir: str, params: bool = False) -> DataFrame:
-    return offers.offer_fields(_exploded(spark, tables_dir), params=params)
+def explode_offer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landed_offers(spark, tables_dir, "offer", fields=lambda rows: rows).select("crawl_id", "page", "pos", "fetched_at", "offer")
 
 
 def resolve_offer_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fields(spark, tables_dir).select("crawl_id", "page", "pos", "id", "url")
+    return _landed_offers(spark, tables_dir, "id", "url").drop("fetched_at")
 
 
 def resolve_offer_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fields(spark, tables_dir).select("crawl_id", "page", "pos", "price_value", "price_currency")
+    return _landed_offers(spark, tables_dir, "price_value", "price_currency").drop("fetched_at")
 
 
 def backfill_price_from_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fields(spark, tables_dir).select("crawl_id", "page", "pos", F.col("fb_value").alias("price_value"),
-                                             F.col("fb_currency").alias("price_currency"), "price_source")
+    return _landed_offers(spark, tables_dir, "fb_value", "fb_currency", "price_source").select(
+        "crawl_id", "page", "pos", F.col("fb_value").alias("price_value"), F.col("fb_currency").alias("price_currency"), "price_source")
 
 
 def flatten_offer_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ex = _fields(spark, tables_dir, params=True).select("crawl_id", "page", "pos", "params")
-    return ex.select("crawl_id", "page", "pos", F.posexplode("params").alias("param_pos", "p")).select(
-        "crawl_id", "page", "pos", F.col("param_pos").cast("int").alias("param_pos"),
-        F.col("p.name").alias("name"), F.col("p.value").alias("value"))
+    params = offers.with_nested_values(_landed_offers(spark, tables_dir, "params", "nested"))
+    return params.select("crawl_id", "page", "pos", F.posexplode("params").alias("param_pos", "p")).select(
+        "crawl_id", "page", "pos", "param_pos", "p.name", "p.value")
 
 
 def validate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = offers.validate_offers(_fields(spark, tables_dir))
-    rejects = checked.where(~F.col("valid")).select("crawl_id", "page", "pos", "reason",
-                                                    F.to_json("offer").alias("offer_json"))
+    checked = offers.validate_offers(_landed_offers(spark, tables_dir, "reason", "offer"))
+    rejects = checked.where("not valid").select("crawl_id", "page", "pos", "reason", F.to_json("offer").alias("offer_json"))
     sinks.write_table(rejects, sinks.new_path(spark, "quarantine"))
-    return checked.drop("offer")
+    return checked.select("crawl_id", "page", "pos", "valid", "page_valid", "reason")
 
 
 def dedupe_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offers.dedupe_offers(offers.with_identity(_exploded(spark, tables_dir)))
+    return offers.dedupe_offers(_landed_offers(spark, tables_dir, "id", fields=offers.with_identity))
 
 
 def _ingest_plan(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -94,7 +88,7 @@ def truncate_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = _ingest_plan(spark, tables_dir)
-    sinks.write_table(quarantine(plan), sinks.new_path(spark, "quarantine"))
+    sinks.write_table(plan["rejects"], sinks.new_path(spark, "quarantine"))
     out = plan["offers"].select("crawl_id", "page", "pos", "id", "url", "title", "price_value", "price_currency", "params")
     return sinks.write_table(out, sinks.new_path(spark, "offers"))
 
@@ -406,14 +400,8 @@ def listing_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.validity_intervals(offer_price_history(spark, tables_dir))
 
 
-def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    plan = _ingest_plan(spark, tables_dir)
-    kept = offers.with_identity(offers.explode_offers(plan["kept"].drop("stop_page", "max_pages")))
-    return kept.select("crawl_id", "id", "fetched_at")
-
-
 def listing_sightings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.sightings_summary(_occurrences(spark, tables_dir), _t(spark, tables_dir).listings)
+    return history.sightings_summary(_ingest_plan(spark, tables_dir)["sightings"], _t(spark, tables_dir).listings)
 
 
 def stale_active_listings(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -455,7 +443,7 @@ def offer_param_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offer_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.field_profile(_exploded(spark, tables_dir))
+    return analytics.field_profile(explode_offer_pages(spark, tables_dir))
 
 
 def title_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,8 +456,8 @@ def keyword_search(spark: SparkSession, tables_dir: str, term: str = DEFAULT_KEY
 
 def _typed_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    ex = offers.with_identity(_exploded(spark, tables_dir)).select("crawl_id", "id", "fetched_at")
-    return cleaning.with_settings(ex, t.crawl_runs).withColumnRenamed("_type", "property_type")
+    seen = _landed_offers(spark, tables_dir, "id", fields=offers.with_identity)
+    return cleaning.with_settings(seen, t.crawl_runs).withColumnRenamed("_type", "property_type")
 
 
 def daily_distinct_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,26 +532,31 @@ def _state(spark: SparkSession, name: str, tables_dir: str, tables: list[str], r
     return f"{sinks.workspace(spark)}/streams/{name}/{key}"
 
 
-def stream_offer_ingest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
+def incremental_stream_offer_ingest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
+    """The listings snapshot, kept current from the page stream; each batch works on the crawls that its pages belong to."""
     t = _t(spark, tables_dir)
-    snap = streams.offer_ingest(spark, tables_dir, t.listings, t.crawl_runs, run_ts or DEFAULT_RUN_TS,
-                                state_dir or _state(spark, "offer_ingest", tables_dir, ["listings", "crawl_runs", "offer_pages"], run_ts), file_glob="offer_pages.parquet")
-    return snap.select("id", "source", "source_id", "price_original", "price_uzs_normalized", "address_raw",
-                       "status", "updated_at")
+    state = state_dir or _state(spark, "offer_ingest", tables_dir, ["listings", "crawl_runs", "offer_pages"], run_ts)
+    return streams.offer_ingest(spark, t.path("offer_pages"), t.listings, t.crawl_runs, run_ts or DEFAULT_RUN_TS, state)
+
+
+def stream_offer_ingest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
+    return incremental_stream_offer_ingest(spark, tables_dir, run_ts, state_dir).select(
+        "id", "source", "source_id", "price_original", "price_uzs_normalized", "address_raw", "status", "updated_at")
 
 
 def stream_hourly_offer_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return streams.hourly_offer_counts(spark, tables_dir, state_dir or _state(spark, "hourly", tables_dir, ["offer_pages"]), file_glob="offer_pages.parquet")
+    return streams.hourly_offer_counts(spark, _t(spark, tables_dir).path("offer_pages"), state_dir or _state(spark, "hourly", tables_dir, ["offer_pages"]))
 
 
 def stream_probe_deactivation(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
-    snap = streams.probe_deactivation(spark, tables_dir, _t(spark, tables_dir).listings, run_ts or DEFAULT_RUN_TS,
-                                      state_dir or _state(spark, "probes", tables_dir, ["listings", "liveness_probes"], run_ts), file_glob="liveness_probes.parquet")
-    return snap.select("id", "source_id", "status", "updated_at")
+    t = _t(spark, tables_dir)
+    state = state_dir or _state(spark, "probes", tables_dir, ["listings", "liveness_probes"], run_ts)
+    return streams.probe_deactivation(spark, t.path("liveness_probes"), t.listings, run_ts or DEFAULT_RUN_TS, state).select(
+        "id", "source_id", "status", "updated_at")
 
 
 def stream_geocoder_apply(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, state_dir: str | None = None) -> DataFrame:
-    snap = streams.geocoder_apply(spark, tables_dir, _t(spark, tables_dir).listings, run_ts or DEFAULT_RUN_TS,
-                                  state_dir or _state(spark, "geocoder", tables_dir, ["listings", "geocoder_responses"], run_ts), file_glob="geocoder_responses.parquet")
-    return snap.select("id", "location", "district", "geocode_status", "updated_at")
-
+    t = _t(spark, tables_dir)
+    state = state_dir or _state(spark, "geocoder", tables_dir, ["listings", "geocoder_responses"], run_ts)
+    return streams.geocoder_apply(spark, t.path("geocoder_responses"), t.listings, run_ts or DEFAULT_RUN_TS, state).select(
+        "id", "location", "district", "geocode_status", "updated_at")

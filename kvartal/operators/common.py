@@ -26,6 +26,15 @@ def latest_per_key(df: DataFrame, keys: list[str], ts: str, payload: list[str])
     )
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows for costly work on each: dealt out by ``keys`` if they come in fewer partitions than there are cores.
+
+    That is so for a few small files, which no task can share. Larger tables stay where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(2 * cores, *keys)
+
+
 def utc(time: Column | str) -> Column:
     """A time whose date and clock parts are those of UTC, whatever the session's time zone."""
     return F.to_utc_timestamp(time, F.current_timezone())

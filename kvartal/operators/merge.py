@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions.ids import uuid_v7
+from kvartal.operators import cleaning
 from kvartal.sources.tables import LISTING_COLUMNS, LISTINGS
 
 KEY = ["source", "source_id"]
@@ -26,6 +27,12 @@ def batch_order(started_at: Column, crawl_id: Column, page: Column, pos: Column)
                     crawl_id.alias("crawl"), page.alias("page"), pos.alias("pos"))
 
 
+def ordered_batch(offers: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Ingested offers as rows ready to merge, with their apply order in ``_order``."""
+    stored = cleaning.store_listings(cleaning.clean_offers(offers, crawl_runs), ("started_at", "page", "pos"))
+    return stored.withColumn("_order", batch_order(*map(F.col, ("started_at", "crawl_id", "page", "pos"))))
+
+
 def collapse_batch(stored: DataFrame) -> DataFrame:
     """One row per key: first-row insert-only values, last-row overwritten values and the last
     non-NULL address. ``stored`` needs an ``_order`` column (see :func:`batch_order`)."""

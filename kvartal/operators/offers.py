@@ -12,12 +12,16 @@ id, and the stop page is the minimum of those pages, so no crawl is ever walked
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions import json as J
 from kvartal.functions.numbers import parse_float_text
-from kvartal.operators.common import is_2xx, latest_per_key
+from kvartal.functions.text import let
+from kvartal.operators.common import is_2xx, spread
+from kvartal.sources.sinks import new_path, write_table
 
 # Marketplace site root that relative offer URLs resolve against.
 SITE_ROOT = "https://www.olx.uz"
@@ -28,33 +32,53 @@ DEFAULT_MAX_PAGES = 1
 
 
 # ---------------------------------------------------------------- pages
+#
+# A body is parsed once, where it is read, and goes no further: its offers are written with the
+# fetch they came from. Which fetch of a page counts is then decided on narrow columns.
+
+#: What is known of a fetch, on each of its rows.
+FETCH = ["crawl_id", "page", "fetched_at", "http_status", "fetch", "digest", "state", "n_offers", "pos"]
+
 
-def landed_pages(offer_pages: DataFrame) -> DataFrame:
-    """One row per (crawl_id, page): the latest fetch, its parsed ``data`` list and a state.
+def parse_pages(offer_pages: DataFrame, batch: int = 0) -> DataFrame:
+    """One row per element of the ``data`` list of every fetch; a fetch without any has one row with a NULL ``pos``.
 
-    state is 'failed' (differing rows tied on the latest time, a status outside 2xx, or a body
-    that is not an object with a ``data`` list), 'empty' (an empty list) or 'ok'.
+    ``state`` is 'failed' (a status outside 2xx, or a body that is not an object with a ``data``
+    list), 'empty' (an empty list) or 'ok'. ``fetch`` names the fetch among those of all batches, once
+    the rows are written; equal fetches have equal digests.
     """
-    latest = latest_per_key(offer_pages, ["crawl_id", "page"], "fetched_at", ["http_status", "body"])
-    data = J.as_array(J.get(J.parse(F.col("body")), "data"))
-    pages = latest.select("crawl_id", "page", "fetched_at", "http_status", "tied",
-                          F.when(~F.col("tied") & is_2xx(F.col("http_status")), data).alias("data"))
-    state = (F.when(F.col("data").isNull(), F.lit("failed"))
-             .when(F.size("data") == 0, F.lit("empty"))
-             .otherwise(F.lit("ok")))
-    return pages.select("crawl_id", "page", "fetched_at", "http_status", "data", state.alias("state"),
-                        F.when(state == "ok", F.size("data")).otherwise(F.lit(0)).alias("n_offers"))
+    data = F.when(is_2xx(F.col("http_status")), J.as_array(J.get(J.parse(F.col("body")), "data")))
+    fetches = spread(offer_pages, "crawl_id", "page").select(
+        "crawl_id", "page", "fetched_at", "http_status",
+        F.struct(F.lit(batch).alias("batch"), F.monotonically_increasing_id().alias("row")).alias("fetch"),
+        F.xxhash64("http_status", "body").alias("digest"), data.alias("data"))
+    size = F.coalesce(F.size("data"), F.lit(-1))
+    state = F.when(size > 0, F.lit("ok")).when(size == 0, F.lit("empty")).otherwise(F.lit("failed"))
+    return fetches.select(*FETCH[:6], state.alias("state"), F.greatest(size, F.lit(0)).alias("n_offers"),
+                          F.posexplode_outer("data").alias("pos", "offer"))
 
 
-def explode_offers(pages: DataFrame) -> DataFrame:
-    """One row per element of the ``data`` list of every 'ok' page, with its 0-based place."""
-    return pages.where(F.col("state") == "ok").select(
-        "crawl_id", "page", "fetched_at", F.posexplode("data").alias("pos", "offer"))
+def latest_pages(parsed: DataFrame) -> DataFrame:
+    """One row per (crawl_id, page): its latest fetch. Fetches that differ and share that time make the page 'failed'."""
+    rows = parsed.where("pos is null or pos = 0").groupBy("crawl_id", "page").agg(
+        F.max(F.struct("fetched_at", "digest", "fetch", "http_status", "state", "n_offers")).alias("hi"),
+        F.max(F.struct("fetched_at", F.bitwise_not("digest").alias("inverse"))).alias("lo"))
+    tied = F.col("hi.digest") != F.bitwise_not("lo.inverse")
+    return rows.select("crawl_id", "page", "hi.fetched_at", "hi.http_status", "hi.fetch",
+                       F.when(tied, F.lit("failed")).otherwise(F.col("hi.state")).alias("state"),
+                       F.when(tied, F.lit(0)).otherwise(F.col("hi.n_offers")).alias("n_offers"))
 
 
-def explode_offer_pages(offer_pages: DataFrame) -> DataFrame:
-    """Every successfully landed page body as one row per offer element."""
-    return explode_offers(landed_pages(offer_pages)).select("crawl_id", "page", "pos", "fetched_at", "offer")
+def offers_of(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The offers that came with the given pages."""
+    return parsed.where("pos is not null").join(pages.where("state = 'ok'").select("fetch"), "fetch", "left_semi")
+
+
+def landed_offers(offer_pages: DataFrame, fields: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+    """Offers of the latest fetch of every page: crawl_id, page, fetched_at, pos and ``columns``, which ``fields`` adds."""
+    rows = fields(parse_pages(offer_pages)).select(*FETCH, *columns)
+    parsed = write_table(rows, new_path(offer_pages.sparkSession, "parsed"))
+    return offers_of(parsed, latest_pages(parsed)).select("crawl_id", "page", "fetched_at", "pos", *columns)
 
 
 # ---------------------------------------------------------------- per-offer fields
@@ -65,13 +89,11 @@ def explode_offer_pages(offer_pages: DataFrame) -> DataFrame:
 
 def _whole_number(raw: Column) -> Column:
     """Integer from a JSON integer, a number without fraction, or sign-and-digits text."""
-    d = J.as_double(raw)
-    as_text = J.as_string(raw)
-    return (
-        F.when(J.is_integer_kind(raw), F.try_variant_get(raw, "$", "bigint"))
-        .when(J.is_number(raw) & (d == F.floor(d)), F.try_variant_get(raw, "$", "bigint"))
-        .when(as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("bigint"))
-    )
+    def whole(v: Column, kind: Column) -> Column:
+        text, fraction = F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double") % 1
+        return (F.when((kind == "integer") | (kind == "number") & (fraction == 0), F.try_variant_get(v, "$", "bigint"))
+                .when((kind == "string") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")))
+    return J.by_kind(raw, whole)
 
 
 def _remove_dot_segments(path: Column) -> Column:
@@ -89,6 +111,10 @@ def _remove_dot_segments(path: Column) -> Column:
 def resolve_relative_url(rel: Column, root: str = SITE_ROOT) -> Column:
     """Resolve a relative reference against the site root (absolute and scheme-relative
     references, absolute paths, relative paths, bare queries and fragments)."""
+    return let(rel, lambda r: _resolved(r, root))
+
+
+def _resolved(rel: Column, root: str) -> Column:
     path = F.when(rel.startswith("/"), rel).otherwise(F.concat(F.lit("/"), rel))
     return (
         F.when(rel.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), rel)
@@ -98,104 +124,87 @@ def resolve_relative_url(rel: Column, root: str = SITE_ROOT) -> Column:
     )
 
 
-def _coerce_amount(v: Column) -> Column:
+def _coerce_amount(value: Column) -> Column:
     """A raw amount as a double: numbers as is, booleans as 1/0, text parsed leniently."""
-    return (
-        F.when(J.is_number(v), J.as_double(v))
-        .when(J.is_boolean(v), F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(J.is_string(v), parse_float_text(J.as_string(v)))
-    )
+    return J.by_kind(value, lambda v, kind: (
+        F.when(kind.isin("integer", "number"), F.try_variant_get(v, "$", "double"))
+        .when(kind == "boolean", F.try_variant_get(v, "$", "boolean").cast("double"))
+        .when(kind == "string", parse_float_text(F.try_variant_get(v, "$", "string")))))
 
 
-def _param_name(e: Column) -> Column:
-    return J.as_string(F.coalesce(J.get(e, "name"), J.get(e, "key")))
+#: Fields of an offer, its price and its parameters that rules read, taken in one pass each.
+OFFER_FIELDS = ["id", "sku", "url", "full_url", "relative_url", "title", "price", "params"]
+PRICE_FIELDS = ["value", "amount", "price", "currency", "arrange"]
+NESTED_PRICE_FIELDS = ["value", "label", "currency"]
 
 
-def offer_params_column(params: Column, nested_texts: Column) -> Column:
-    """Parameters as ordered ``array<struct<name, value>>`` of display text.
+def shown_params(params: Column) -> Column:
+    """Each parameter's name and what its value shows, with the kind of that."""
+    shown = F.transform(params, lambda e: F.struct(
+        e.isNull().alias("odd"), J.as_string(F.coalesce(e["name"], e["key"])).alias("name"),
+        J.as_string(e["name"]).eqNullSafe(PRICE_PARAM).alias("is_price"),
+        e["value"].alias("value"), J.shown_value(e["value"]).alias("shown")))
+    return F.transform(shown, lambda e: F.struct(
+        e["odd"].alias("odd"), e["name"].alias("name"), e["is_price"].alias("is_price"), e["value"].alias("value"),
+        e["shown"].alias("shown"), J.kind(e["shown"]).alias("kind")))
 
-    ``nested_texts`` holds the texts of all values where some of them are nested, else NULL.
-    """
-    return F.transform(params, lambda e, i: F.struct(
-        _param_name(e).alias("name"),
-        F.when(nested_texts.isNotNull(), F.get(nested_texts, i)).otherwise(J.scalar_text(J.shown_value(J.get(e, "value")))).alias("value")))
+
+def with_nested_values(offers: DataFrame) -> DataFrame:
+    """Fill in the texts of nested parameter values. Only the few offers that have some (``nested``) take this way."""
+    texts = offers.where("nested is not null").withColumn("_texts", J.nested_texts("nested"))
+    filled = texts.withColumn("params", F.transform("params", lambda p, i: F.struct(
+        p["name"].alias("name"), F.get("_texts", i).alias("value"))))
+    return offers.where("nested is null").drop("nested").unionByName(filled.drop("nested", "_texts"))
 
 
-def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
+def offer_fields(df: DataFrame) -> DataFrame:
     """Add identity, price (with the 'Цена' fallback), parameters and a reject reason to rows
     holding an ``offer`` variant.
 
     Adds: id, url, title, price_value, price_currency (from ``price`` alone), fb_value,
-    fb_currency, price_source (with the fallback), params (when requested), reason, valid.
+    fb_currency, price_source (with the fallback), params, nested (see :func:`with_nested_values`),
+    reason. Those that the caller drops aren't computed.
     """
     c = F.col
-    o = c("offer")
-    s1 = df.select(
-        "*",
-        J.is_object(o).alias("_obj"),
-        F.coalesce(J.get(o, "id"), J.get(o, "sku")).alias("_id_raw"),
-        J.get(o, "url").alias("_u"), J.get(o, "full_url").alias("_fu"), J.get(o, "relative_url").alias("_ru"),
-        J.get(o, "title").alias("_title"),
-        J.get(o, "price").alias("_p"),
-        J.get(o, "params").alias("_params_v"),
-    )
+    s1 = df.withColumn("_o", J.fields(c("offer"), OFFER_FIELDS))
     s2 = s1.select(
         "*",
-        J.kind(c("_p")).alias("_pk"),
-        J.as_string(c("_u")).alias("_us"), J.as_string(c("_fu")).alias("_fus"), J.as_string(c("_ru")).alias("_rus"),
-        J.as_array(c("_params_v")).alias("_params"),
-        F.coalesce(J.get(c("_p"), "value"), J.get(c("_p"), "amount"), J.get(c("_p"), "price")).alias("_p_raw"),
-        J.get(c("_p"), "currency").alias("_p_cur"),
-        J.get(c("_p"), "arrange").alias("_p_arrange"),
+        c("_o").isNotNull().alias("_obj"),
+        F.coalesce("_o.id", "_o.sku").alias("_id_raw"), c("_o.url").alias("_u"), c("_o.full_url").alias("_fu"),
+        c("_o.price").alias("_p"), J.kind(c("_o.price")).alias("_pk"), J.fields(c("_o.price"), PRICE_FIELDS).alias("_po"),
+        shown_params(J.list_of_fields(c("_o.params"), ["name", "key", "value"])).alias("_params"),
     )
     s3 = s2.select(
         "*",
-        J.is_object(c("_p_raw")).alias("_p_nested"),
-        F.get(F.filter(c("_params"), lambda e: J.as_string(J.get(e, "name")) == PRICE_PARAM), F.lit(0)).alias("_hit"),
+        F.coalesce("_po.value", "_po.amount", "_po.price").alias("_p_raw"),
+        F.get(F.filter(c("_params"), lambda e: e["is_price"]), F.lit(0)).alias("_hit"),
     )
     s4 = s3.select(
         "*",
-        F.when(c("_p_nested"), F.coalesce(J.get(c("_p_raw"), "value"), J.get(c("_p_raw"), "label")))
-         .otherwise(c("_p_raw")).alias("_p_src"),
-        F.when(c("_p_nested"), F.coalesce(J.get(c("_p_raw"), "currency"), c("_p_cur")))
-         .otherwise(c("_p_cur")).alias("_p_curv"),
-        J.get(c("_hit"), "value").alias("_rv"),
-    )
+        J.fields(c("_p_raw"), NESTED_PRICE_FIELDS).alias("_pn"), J.fields(c("_hit.value"), NESTED_PRICE_FIELDS).alias("_hn"),
+        F.coalesce(F.try_variant_get(F.when(J.is_boolean(c("_po.arrange")), c("_po.arrange")), "$", "boolean"), F.lit(False)).alias("_arranged"))
+    as_obj = (c("_pk") == "object") & ~c("_arranged")
+    source = (F.when(c("_pk").isin("integer", "number", "string", "boolean"), c("_p"))
+              .when(as_obj, F.when(c("_pn").isNotNull(), F.coalesce("_pn.value", "_pn.label")).otherwise(c("_p_raw"))))
+    found = c("_hit").isNotNull()
     s5 = s4.select(
         "*",
-        J.is_object(c("_rv")).alias("_rv_obj"),
-        F.when(J.is_object(c("_rv")), F.coalesce(J.get(c("_rv"), "value"), J.get(c("_rv"), "label")))
-         .otherwise(c("_rv")).alias("_rv_src"),
-    )
-    arranged = F.coalesce(J.is_boolean(c("_p_arrange")) & F.try_variant_get(c("_p_arrange"), "$", "boolean"), F.lit(False))
-    as_obj = (c("_pk") == "object") & ~arranged
-    amount = (F.when(c("_pk").isin("number", "string", "boolean"), _coerce_amount(c("_p")))
-              .when(as_obj, _coerce_amount(c("_p_src"))))
-    cur_v = F.when(as_obj, c("_p_curv"))
-    has_price = c("_p").isNotNull() & ~J.is_json_null(c("_p"))
-    found = c("_hit").isNotNull()
-    fb_cur_v = F.when(c("_rv_obj"), J.get(c("_rv"), "currency"))
+        source.alias("_p_src"), F.when(as_obj, F.coalesce("_pn.currency", "_po.currency")).alias("_cur_v"),
+        F.when(c("_hn").isNotNull(), F.coalesce("_hn.value", "_hn.label")).otherwise(c("_hit.value")).alias("_h_src"),
+        (c("_p").isNotNull() & (c("_pk") != "null")).alias("_has_price"), found.alias("_found"))
 
     # An empty value of any kind gives way to full_url; only a missing one lets relative_url in.
     empty = c("_u").isNull() | F.to_json(c("_u")).rlike(r'^(null|""|false|-?0(\.0*)?(E.*)?|\[\]|\{\})$')
-    raw_url = F.when(empty, c("_fu")).otherwise(c("_u"))
-    url = (F.when(raw_url.isNull() | J.is_json_null(raw_url), resolve_relative_url(c("_rus")))
-           .when(empty, c("_fus")).otherwise(c("_us")))
+    url = J.by_kind(F.when(empty, c("_fu")).otherwise(c("_u")), lambda v, kind: (
+        F.when(kind.isNull() | (kind == "null"), resolve_relative_url(J.as_string(c("_o.relative_url"))))
+        .when(kind == "string", F.try_variant_get(v, "$", "string"))))
     s6 = s5.select(
         "*",
-        _whole_number(c("_id_raw")).alias("id"),
-        url.alias("url"),
-        J.as_string(c("_title")).alias("title"),
-        amount.alias("price_value"),
-        cur_v.alias("_cur_v"),
-        _coerce_amount(c("_rv_src")).alias("_fb_amount"),
-        fb_cur_v.alias("_fb_cur_v"),
-        has_price.alias("_has_price"), found.alias("_found"),
-    )
-    used_cur = F.when(c("_has_price"), c("_cur_v")).when(c("_found"), c("_fb_cur_v"))
-    cur_ok = used_cur.isNull() | J.is_json_null(used_cur) | J.is_string(used_cur)
-    params_ok = c("_params_v").isNull() | F.coalesce(
-        F.forall(c("_params"), lambda e: J.is_object(e) & _param_name(e).isNotNull()), F.lit(False))
+        _whole_number(c("_id_raw")).alias("id"), url.alias("url"), J.as_string(c("_o.title")).alias("title"),
+        _coerce_amount(c("_p_src")).alias("price_value"),
+        F.when(c("_has_price"), c("_cur_v")).when(c("_found"), c("_hn.currency")).alias("_used_cur"))
+    cur_ok = F.coalesce(J.kind(c("_used_cur")).isin("null", "string"), F.lit(True))
+    params_ok = c("_o.params").isNull() | F.coalesce(F.forall(c("_params"), lambda e: ~e["odd"] & e["name"].isNotNull()), F.lit(False))
     reason = (
         F.when(~c("_obj"), F.lit("not_an_object"))
         .when(c("id").isNull(), F.lit("bad_id"))
@@ -205,21 +214,17 @@ def offer_fields(df: DataFrame, params: bool = True) -> DataFrame:
         .when(~cur_ok, F.lit("bad_currency"))
         .when(~params_ok, F.lit("bad_params"))
     )
-    if params:
-        nested = F.exists(c("_params"), lambda e: J.is_nested(J.shown_value(J.get(e, "value"))))
-        s6 = s6.withColumn("_texts", J.nested_texts(F.when(nested, c("_params_v"))))
-    extra = [offer_params_column(c("_params"), c("_texts")).alias("params")] if params else []
-    s7 = s6.select(
-        "*",
+    nested = F.exists(c("_params"), lambda e: e["kind"].isin("object", "array"))
+    return s6.select(
+        *df.columns, "id", "url", "title", "price_value",
         J.as_string(c("_cur_v")).alias("price_currency"),
-        F.when(c("_has_price"), c("price_value")).when(c("_found"), c("_fb_amount")).alias("fb_value"),
-        J.as_string(F.when(c("_has_price"), c("_cur_v")).when(c("_found"), c("_fb_cur_v"))).alias("fb_currency"),
+        F.when(c("_has_price"), c("price_value")).when(c("_found"), _coerce_amount(c("_h_src"))).alias("fb_value"),
+        J.as_string(c("_used_cur")).alias("fb_currency"),
         F.when(c("_has_price"), F.lit("price")).when(c("_found"), F.lit("param")).otherwise(F.lit("none")).alias("price_source"),
+        F.transform(c("_params"), lambda e: F.struct(e["name"].alias("name"), J.scalar_text(e["shown"], e["kind"]).alias("value"))).alias("params"),
+        F.when(nested, c("_o.params")).alias("nested"),
         reason.alias("reason"),
-        *extra,
     )
-    out = s7.withColumn("valid", c("reason").isNull())
-    return out.drop(*[x for x in out.columns if x.startswith("_")])
 
 
 def with_identity(exploded: DataFrame) -> DataFrame:
@@ -228,11 +233,10 @@ def with_identity(exploded: DataFrame) -> DataFrame:
         .withColumn("id", _whole_number(F.col("_id_raw"))).drop("_id_raw")
 
 
-def validate_offers(exploded_fields: DataFrame) -> DataFrame:
-    """valid / page_valid / reason for every exploded offer (page_valid: no reject on the page)."""
-    pv = exploded_fields.groupBy("crawl_id", "page").agg(F.bool_and("valid").alias("page_valid"))
-    return exploded_fields.join(pv, ["crawl_id", "page"]).select(
-        "crawl_id", "page", "pos", "valid", "page_valid", "reason", "offer")
+def validate_offers(offers: DataFrame) -> DataFrame:
+    """Offers with ``page_valid``: no offer of their page has a reason to be rejected."""
+    pages = offers.groupBy("crawl_id", "page").agg(F.bool_and(F.col("reason").isNull()).alias("page_valid"))
+    return offers.join(pages, ["crawl_id", "page"]).withColumn("valid", F.col("reason").isNull())
 
 
 # ---------------------------------------------------------------- de-duplication and cut-off
@@ -280,26 +284,35 @@ def kept_pages(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
             .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")) & (F.col("page") <= F.col("max_pages"))))
 
 
-def ingest(offer_pages: DataFrame, crawl_runs: DataFrame) -> dict[str, DataFrame]:
-    """The ingest plan: landed pages, exploded offers with fields, cut-off, kept pages, offers."""
-    pages = landed_pages(offer_pages)
-    # Three shuffles read the per-offer fields; a reliable checkpoint computes them once and cuts
-    # the lineage (recovery re-reads the checkpoint files instead of re-parsing page bodies).
-    exploded = offer_fields(explode_offers(pages)).checkpoint()
-    page_valid = exploded.groupBy("crawl_id", "page").agg(F.bool_and("valid").alias("page_valid"))
-    first = dedupe_offers(exploded)
-    cutoff = crawl_cutoff(pages, page_valid, first, crawl_runs)
-    kept = kept_pages(pages, cutoff).join(page_valid, ["crawl_id", "page"], "left")
-    kept_offers = exploded.join(kept.select("crawl_id", "page"), ["crawl_id", "page"], "left_semi")
+#: Columns of an ingested offer beside its place.
+OFFER = ["id", "url", "title", "fb_value", "fb_currency", "params", "nested", "reason", "rejected"]
+
+
+def parse_offers(offer_pages: DataFrame, batch: int = 0) -> DataFrame:
+    """All that ingesting needs of landed pages; an offer keeps its JSON (``rejected``) only if it is invalid."""
+    fields = offer_fields(parse_pages(offer_pages, batch))
+    return fields.withColumn("rejected", F.when(F.col("reason").isNotNull(), F.to_json("offer"))).select(
+        *FETCH, *OFFER[:-2], F.when(F.col("pos").isNotNull(), F.col("reason")).alias("reason"), "rejected")
+
+
+def decide(parsed: DataFrame, crawl_runs: DataFrame) -> dict[str, DataFrame]:
+    """What ingesting keeps of parsed and written pages: pages, cutoff, kept pages, offers, sightings, rejects."""
+    pages = latest_pages(parsed)
+    found = offers_of(parsed, pages)
+    page_valid = found.groupBy("crawl_id", "page").agg(F.bool_and(F.col("reason").isNull()).alias("page_valid"))
+    cutoff = crawl_cutoff(pages, page_valid, dedupe_offers(found), crawl_runs)
+    kept = kept_pages(pages, cutoff)
+    sightings = offers_of(with_nested_values(parsed), kept)
     payload = F.struct("page", "pos", "fetched_at", "url", "title", F.col("fb_value").alias("price_value"),
-                       F.col("fb_currency").alias("price_currency"), "params")
-    firsts = kept_offers.groupBy("crawl_id", "id").agg(F.min_by(payload, F.struct("page", "pos")).alias("f"))
-    offers = firsts.select(
-        "crawl_id", F.col("f.page").alias("page"), F.col("f.pos").alias("pos"), "id",
-        F.col("f.url").alias("url"), F.col("f.title").alias("title"),
-        F.col("f.price_value").alias("price_value"), F.col("f.price_currency").alias("price_currency"),
-        F.coalesce(F.col("f.params"), F.array().cast("array<struct<name:string,value:string>>")).alias("params"),
-        F.col("f.fetched_at").alias("fetched_at"),
-    )
-    return {"pages": pages, "exploded": exploded, "page_valid": page_valid, "first": first,
-            "cutoff": cutoff, "kept": kept, "offers": offers}
+                       F.col("fb_currency").alias("price_currency"),
+                       F.coalesce("params", F.array().cast("array<struct<name:string,value:string>>")).alias("params"))
+    firsts = sightings.groupBy("crawl_id", "id").agg(F.min_by(payload, F.struct("page", "pos")).alias("f"))
+    return {"pages": pages, "page_valid": page_valid, "cutoff": cutoff, "kept": kept,
+            "offers": firsts.select("crawl_id", "id", "f.*"),
+            "sightings": offers_of(parsed, kept).select("crawl_id", "id", "fetched_at"),
+            "rejects": found.where("reason is not null").select("crawl_id", "page", "pos", "reason", F.col("rejected").alias("offer_json"))}
+
+
+def ingest(offer_pages: DataFrame, crawl_runs: DataFrame) -> dict[str, DataFrame]:
+    """:func:`decide` over all landed pages. They are parsed and written once; bodies are neither sorted nor shuffled."""
+    return decide(write_table(parse_offers(offer_pages), new_path(offer_pages.sparkSession, "parsed")), crawl_runs)

@@ -22,7 +22,7 @@ _LONG_MIN, _LONG_MAX = -9.223372036854776e18, 9.223372036854776e18
 def read_integer(v: Column) -> Column:
     """An integer, a number cut toward zero, or integer text, as a bigint."""
     d = J.as_double(v)
-    return (F.when(J.is_integer_kind(v), F.try_variant_get(v, "$", "bigint"))
+    return (F.when(J.kind(v) == "integer", F.try_variant_get(v, "$", "bigint"))
             .when(J.is_number(v) & (d > _LONG_MIN) & (d < _LONG_MAX), d.try_cast("bigint"))
             .when(J.is_string(v), read_int_text(J.as_string(v))))
 

@@ -25,7 +25,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.operators import cleaning, deletions, geocode, merge, offers, spatial, stations
+from kvartal.operators import deletions, geocode, merge, offers, spatial, stations
 from kvartal.sources import sinks
 from kvartal.sources.tables import LISTING_COLUMNS, Tables
 
@@ -36,17 +36,7 @@ INPUTS = ["listings", "offer_pages", "crawl_runs", "liveness_probes", "geocoder_
 def stored_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
     """Ingest plan and the stored (typed) batch with its apply order."""
     plan = offers.ingest(t.offer_pages, t.crawl_runs)
-    clean = cleaning.clean_offers(plan["offers"], t.crawl_runs)
-    stored = cleaning.store_listings(clean, ("started_at", "page", "pos"))
-    stored = stored.withColumn("_order", merge.batch_order(F.col("started_at"), F.col("crawl_id"),
-                                                            F.col("page"), F.col("pos")))
-    return plan, stored
-
-
-def quarantine(plan: dict[str, DataFrame]) -> DataFrame:
-    """Offers that fail validation, with their reason and raw JSON."""
-    v = offers.validate_offers(plan["exploded"].drop("params"))
-    return v.where(~F.col("valid")).select("crawl_id", "page", "pos", "reason", F.to_json("offer").alias("offer_json"))
+    return plan, merge.ordered_batch(plan["offers"], t.crawl_runs)
 
 
 @dataclass
@@ -108,7 +98,7 @@ class RefreshRun:
         """Run (or resume) every step; ``stop_after`` halts after that step, as an interruption would."""
         t, done = Tables(self.spark, self.tables_dir), self.outputs
         steps = {
-            "quarantine": lambda: quarantine(self._ingested[0]),
+            "quarantine": lambda: self._ingested[0]["rejects"],
             "batch": lambda: self._ingested[1],
             "stations": lambda: stations.ingest_stations(stations.extract_stations(t.station_responses)),
             "loaded": lambda: merge.load(self._previous(), done["batch"], self.ts),

@@ -114,9 +114,14 @@ class Tables:
     """Lazy accessors for the landed tables under one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        # Landed JSON may repeat a key; the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.spark = spark
         self.dir = tables_dir
 
+    def path(self, name: str) -> str:
+        return f"{self.dir.rstrip('/')}/{name}.parquet"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.dir, name)

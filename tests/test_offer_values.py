@@ -6,6 +6,7 @@ from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
+from kvartal import jobs
 from kvartal.operators import offers
 from kvartal.sources.tables import OFFER_PAGES
 
@@ -14,7 +15,7 @@ T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 def _fields(spark, body):
     pages = spark.createDataFrame([("c", 1, T0, T0, 200, json.dumps({"data": body}))], OFFER_PAGES)
-    return offers.offer_fields(offers.explode_offers(offers.landed_pages(pages))).orderBy("pos").collect()
+    return offers.with_nested_values(offers.landed_offers(pages, offers.offer_fields, "id", "url", "params", "nested")).orderBy("pos").collect()
 
 
 def test_relative_urls_with_any_number_of_dots(spark):
@@ -41,3 +42,14 @@ def test_parameter_values_of_any_depth(spark):
     together, *alone = _fields(spark, [{"params": [{"name": "p", "value": v} for v in values]}, *[{"params": [{"key": "k", "value": v}]} for v in values]])
     assert [p.value for p in together.params] == texts
     assert [r.params[0].value for r in alone] == texts
+
+
+def test_any_valid_json_counts(spark, tmp_path):
+    depth = 900  # lists in lists, made up to be deeper than Python's usual limit on recursion
+    deep = "[" * depth + '"bottom"' + "]" * depth
+    bodies = ['{"data": [{"id": 1, "id": 2, "url": "u", "title": "t"}]}',
+              '{"data": [{"id": 3, "url": "u", "title": "t", "params": [{"name": "p", "value": %s}]}]}' % deep]
+    rows = [("c", i + 1, T0, T0, 200, body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, OFFER_PAGES).write.parquet(f"{tmp_path}/offer_pages.parquet")
+    assert {r.id for r in jobs.resolve_offer_identity(spark, str(tmp_path)).collect()} == {2, 3}
+    assert [r.value for r in jobs.flatten_offer_params(spark, str(tmp_path)).collect()] == ["bottom"]

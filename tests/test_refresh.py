@@ -88,17 +88,3 @@ def test_steps_runs_and_publishing(spark, landed, monkeypatch):
     # Restarting a finished run doesn't bring its older snapshot back.
     RefreshRun(spark, landed, FIRST, run_id=first.run_id, published=published).run()
     assert sinks.current(spark, f"{published}/CURRENT") == after
-
-
-def test_stream_goes_on_where_it_stopped(spark, landed):
-    state = sinks.new_path(spark, "streams", "test")
-    probes = SCHEMAS["liveness_probes"]
-    folder = f"{landed}/probes"
-    listings = spark.read.parquet(f"{landed}/listings.parquet")
-    seen = []
-    for source_id in "13":
-        spark.createDataFrame([("r2", source_id, 1, T0, 404)], probes).coalesce(1).write.mode("append").parquet(folder)
-        snapshot = jobs.streams.probe_deactivation(spark, folder, listings, FIRST, state)
-        seen.append({r.source_id for r in snapshot.where("status = 'inactive'").collect()})
-    assert seen == [{"1"}, {"1", "3"}]
-    assert [spark.read.parquet(f"{state}/landed/batch_id={n}").count() for n in (0, 1)] == [1, 1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kvartal.functions.geo import EARTH_RADIUS_M
 from kvartal.operators import cleaning, deletions, geocode, merge, offers, spatial, stations
-from kvartal.sources.tables import CRAWL_RUNS, OFFER_PAGES, Tables
+from kvartal.sources.tables import CRAWL_RUNS, GEOCODER_RESPONSES, OFFER_PAGES, Tables
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 RUN_TS = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -30,26 +30,30 @@ def _offer(i, **kw):
     return o
 
 
-def test_offer_shapes(spark):
-    body = [
-        {"id": 101, "relative_url": "/d/obyavlenie/test-ID101.html", "title": "t", "seller": {"x": 1}},
-        _offer(2, price=None, params=[{"name": "Цена", "value": {"value": "125000", "currency": "USD", "label": "125 000"}}]),
-        _offer(3, price={"arrange": True, "value": 5}),
-        _offer(4, price={"value": 0, "currency": "UZS"}),
-        _offer(5, price={"value": {"label": "7 500", "currency": "USD"}, "currency": "UZS"}),
-        _offer(6, price="12,5"),
-        {"sku": "77", "url": "", "full_url": "https://f/77", "title": "s"},
-    ]
-    ex = offers.offer_fields(offers.explode_offers(offers.landed_pages(_pages(spark, "c", [body]))))
-    got = {r.pos: r for r in ex.collect()}
-    assert got[0].id == 101 and got[0].url == "https://www.olx.uz/d/obyavlenie/test-ID101.html" and got[0].valid
-    assert (got[1].fb_value, got[1].fb_currency, got[1].price_source) == (125000.0, "USD", "param")
-    assert got[1].params[0].value == "125 000"
-    assert (got[2].price_value, got[2].price_currency) == (None, None)
-    assert (got[3].price_value, got[3].price_currency) == (0.0, "UZS")
-    assert (got[4].price_value, got[4].price_currency) == (7500.0, "USD")
-    assert got[5].price_value == 12.5
-    assert got[6].id == 77 and got[6].url == "https://f/77"
+def _fields(spark, offers_of_page, *columns):
+    rows = offers.landed_offers(_pages(spark, "c", [offers_of_page]), offers.offer_fields, *columns).orderBy("pos").collect()
+    return [tuple(r)[4:] for r in rows]
+
+
+def test_price_shapes(spark):
+    shapes = [(8, 8, None), ("8,5", 8.5, None), ("1 0", 10, None), ("ten", None, None), (True, 1, None), ({"arrange": True, "amount": 8}, None, None),
+              ({"arrange": "true", "amount": 8, "currency": "A"}, 8, "A"), ({"price": 8, "amount": None}, None, None),
+              ({"value": {"label": "8"}, "currency": "A"}, 8, "A"), ({"amount": {"value": 8, "label": 9, "currency": "B"}, "currency": "A"}, 8, "B"), ({}, None, None)]
+    assert _fields(spark, [_offer(1, price=p) for p, *_ in shapes], "price_value", "price_currency") == [tuple(r) for _, *r in shapes]
+
+
+def test_price_parameter(spark):
+    named = lambda value: [{"name": "цена", "value": 1}, {"name": "Цена", "value": value}, {"name": "Цена", "value": 2}]
+    cases = [(_offer(1, price=None, params=named({"label": "6", "currency": "A"})), (6, "A", "param")), (_offer(1, params=named("?")), (None, None, "param")),
+             (_offer(1, price=0, params=named(6)), (0, None, "price")), (_offer(1, params=named(6)[:1]), (None, None, "none"))]
+    assert _fields(spark, [o for o, _ in cases], "fb_value", "fb_currency", "price_source") == [r for _, r in cases]
+
+
+def test_reasons_to_reject(spark):
+    bad = {"not_an_object": 5, "bad_id": _offer(1.5), "bad_url": _offer(1, url=[1]), "bad_title": _offer(1, title=None), "price_is_list": _offer(1, price=[]),
+           "bad_currency": _offer(1, price={"value": 1, "currency": 1}), "bad_params": _offer(1, params=[{"value": 1}])}
+    good = [{"sku": "+4", "full_url": "f", "title": ""}, _offer(4.0, params=[], price={"currency": None}), _offer("4", params=[{"key": "k"}])]
+    assert _fields(spark, [*bad.values(), *good], "reason") == [(r,) for r in bad] + [(None,)] * 3
 
 
 def test_invalid_offers_and_cutoff(spark):
@@ -69,13 +73,16 @@ def test_invalid_offers_and_cutoff(spark):
     assert [r.id for r in plan["offers"].collect()] == [1]
 
 
-def test_clean_example(spark):
-    o = _offer(15, title="Uy 4 sotix", price={"value": 50000, "currency": "USD"},
-               params=[{"name": "Площадь", "value": "120 m2"}, {"name": "Расположение", "value": "Yunusobod, Tashkent"}])
-    plan = offers.ingest(_pages(spark, "k", [[o]]), _runs(spark, "k"))
-    r = cleaning.clean_offers(plan["offers"], _runs(spark, "k")).first()
-    assert (r.price_original, r.currency_original, r.price_uzs_normalized) == (50000.0, "USD", 625000000.0)
-    assert (r.land_area_sotix, r.living_area_m2, r.address_raw, r.status) == (4.0, 120.0, "Yunusobod, Tashkent", "active")
+def test_cleaned_columns(spark):
+    """Settings of the crawl, the price in UZS and the first address with a value."""
+    shop = _offer(6, title="Do'kon", price={"value": 250.5, "currency": "у.е."}, params=[
+        {"name": "Manzil", "value": ""}, {"name": "Yer", "value": "3 sotix"}, {"name": "E-mail ADDRESS", "value": " Bozor yoni "}, {"name": "Location", "value": "x"}])
+    plain = _offer(7, title="30 m2", price=9)
+    runs = spark.createDataFrame([("k", T0, "u", None, 1, "Land", "sold", 1000.0)], CRAWL_RUNS)
+    plan = offers.ingest(_pages(spark, "k", [[shop, plain]]), runs)
+    got = cleaning.clean_offers(plan["offers"], runs).orderBy("id").select(cleaning.CLEAN_COLUMNS).collect()
+    assert tuple(got[0]) == ("olx", "6", "Land", "Do'kon", 250.5, "USD", 250500.0, 3.0, None, "Bozor yoni", "sold")
+    assert tuple(got[1]) == ("olx", "7", "Land", "30 m2", 9.0, None, None, None, 30.0, None, "sold")
 
 
 def test_upsert_rules(spark, tables_root):
@@ -131,22 +138,18 @@ def test_stations_and_nearest(spark):
 
 
 def test_geocode_gate(spark):
-    hit = json.dumps([{"lat": "41.2203", "lon": "69.2231", "importance": 0.7,
-                       "display_name": "Sergeli 12, Sergeli tumani, Tashkent, Uzbekistan",
-                       "address": {"suburb": "Sergeli tumani", "city": "Tashkent", "country_code": "uz"}}])
-    low = json.dumps([{"lat": "1", "lon": "2", "importance": "0.01", "display_name": "Chilonzor", "address": {}}])
-    foreign = json.dumps([{"lat": "1", "lon": "2", "display_name": "Chilonzor", "address": {"country_code": "KZ"}}])
-    resp = spark.createDataFrame([("Sergeli 12, Tashkent, Uzbekistan", T0, 200, hit), ("q low", T0, 200, low),
-                                  ("Chilonzor kz", T0, 200, foreign), ("q err", T0, 500, "oops"), ("q none", T0, 200, "[]")],
-                                 "query_text string, requested_at timestamp, http_status int, body string")
-    a = geocode.geocoder_answers(resp)
-    rows = {r.query_text: r for r in a.select("query_text", "outcome", "lon", "lat",
-                                               geocode.hit_accepted(F.col("query_text"), F.col("hit")).alias("ok"),
-                                               geocode.hit_district(F.col("hit")).alias("district")).collect()}
-    r = rows["Sergeli 12, Tashkent, Uzbekistan"]
-    assert (r.outcome, r.lon, r.lat, r.ok, r.district) == ("hit", 69.2231, 41.2203, True, "Sergeli tumani")
-    assert rows["q low"].ok is False and rows["Chilonzor kz"].ok is False
-    assert rows["q err"].outcome == "failed" and rows["q none"].outcome == "miss"
+    """One answer that passes, and others that each differ from it in one point. Made up for this test."""
+    base = {"lat": 10, "lon": "20.5", "display_name": "Quyosh bekati", "importance": 0.05, "address": {"country_code": "UZ", "county": " ", "town": " Guliston "}}
+    changes = {"same": {}, "no country": {"address": {}}, "abroad": {"address": {"country_code": "tj"}}, "unknown weight": {"importance": "high"},
+               "slight": {"importance": "0.049"}, "elsewhere": {"display_name": "Oydin bekat"}, "no name": {"display_name": None}, "no address": {"address": "UZ"}}
+    answers = {f"{k}: Quyosh": [base | change, base] for k, change in changes.items()}
+    rows = [(q, T0, 200, json.dumps(a)) for q, a in answers.items()] + [("down", T0, 503, "[]"), ("none", T0, 200, "[]"), ("off the map", T0, 200, '[{"lat": "x", "lon": 1}]')]
+    found = geocode.geocoder_answers(spark.createDataFrame(rows, GEOCODER_RESPONSES)).select(
+        "query_text", "outcome", "lon", "lat", geocode.hit_accepted(F.col("query_text"), F.col("hit")).alias("ok"), geocode.hit_district(F.col("hit")).alias("district"))
+    by_query = {r.query_text.split(":")[0]: r for r in found.collect()}
+    assert {k for k in changes if by_query[k].ok} == {"same", "no country", "unknown weight"}
+    assert tuple(by_query["same"])[1:] == ("hit", 20.5, 10.0, True, "Guliston")
+    assert [by_query[k].outcome for k in ("down", "none", "off the map")] == ["failed", "miss", "miss"]
 
 
 def _haversine(lon1, lat1, lon2, lat2):

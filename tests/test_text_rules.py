@@ -1,7 +1,5 @@
 """Free-text rules on small literal inputs: numbers, prices, areas, tokens and queries."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,59 +7,56 @@ from kvartal.functions.numbers import parse_separated_number, plain_float_text,
 from kvartal.functions.places import city_of, geocode_query, place_tokens
 from kvartal.operators import cleaning
 
-AREA_CASES = [
-    ("Hovli 4.5 sotix, uy 135 kv.m, ta'mirlangan", "house", 4.5, 135.0),
-    ("Дача, 8 соток, свет и вода", "land", 8.0, None),
-    ("Yangi uy 210 m2", "house", None, 210.0),
-    ("2 xonali, 54.5", "apartment", None, 54.5),
-    ("5 xonali, 4-etaj", "apartment", None, None),
-    ("Ombor 12 sotix 640 kv.m", "commercial", None, 640.0),
-    ("Narxi kelishiladi", "land", None, None),
-]
-
-PRICE_CASES = [
-    ("1 250 000", "$", 1250000.0, "USD"),
-    ("48.000", "$", 48000.0, "USD"),
-    ("75 ming", "uzs", 75000.0, "UZS"),
-    ("9 тыс", "сум", 9000.0, "UZS"),
-    ("3.456,78", "usd", 3456.78, "USD"),
-    ("kelishamiz", "USD", None, "USD"),
-    ("270000", "eur", 270000.0, None),
-]
-
-
-def _eq(a, b):
-    if a is None or b is None:
-        return a is None and b is None
-    return math.isclose(a, b, rel_tol=1e-12)
-
-
-def test_areas(spark):
-    df = spark.createDataFrame(AREA_CASES, "text string, ptype string, sotix double, m2 double")
-    kind = cleaning.property_kind(F.col("ptype"))
-    out = df.select("text", "ptype", "sotix", "m2",
-                    cleaning.land_area(F.col("text"), kind).alias("got_sotix"),
-                    cleaning.living_area(F.col("text"), kind).alias("got_m2")).collect()
-    for r in out:
-        assert _eq(r.got_sotix, r.sotix), (r.text, r.ptype, r.got_sotix)
-        assert _eq(r.got_m2, r.m2), (r.text, r.ptype, r.got_m2)
-
-
-def test_prices(spark):
-    df = spark.createDataFrame(PRICE_CASES, "pt string, ct string, amount double, cur string")
-    out = cleaning.with_normalized_price(df, F.col("pt"), F.col("ct"), "got", "got_cur").collect()
-    for r in out:
-        assert _eq(r.got, r.amount), (r.pt, r.ct, r.got)
-        assert r.got_cur == r.cur, (r.pt, r.ct, r.got_cur)
-
-
-@pytest.mark.parametrize("text,expected", [
-    ("1.234,56", 1234.56), ("65.000", 65000.0), ("0.125", 125.0), ("2,5", 2.5),
-    ("1,234.56.78", None), ("1.200.000", None), (".", None), ("", None), ("120 000", 120000.0),
-])
-def test_separated_numbers(spark, text, expected):
-    got = spark.createDataFrame([(text,)], "t string").select(parse_separated_number(F.col("t"))).first()[0]
-    assert _eq(got, expected)
+def _areas(spark, *cases):
+    """(land, living) area of each (text, property type)."""
+    kind = cleaning.property_kind(F.col("kind"))
+    rows = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, text string, kind string")
+    found = rows.select("i", cleaning.land_area(F.col("text"), kind), cleaning.living_area(F.col("text"), kind)).orderBy("i").collect()
+    return [tuple(r)[1:] for r in found]
+
+
+def _prices(spark, *cases):
+    """(amount, currency) of each (price text, currency text)."""
+    rows = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, price string, money string")
+    found = cleaning.with_normalized_price(rows, F.col("price"), F.col("money")).orderBy("i").collect()
+    return [(r.amount, r.currency) for r in found]
+
+
+def test_bounds_of_areas_without_a_unit(spark):
+    texts = ["9,99 | 10", "500 | 501", "9 | 501", "", "77 | 78,5 | 12"]
+    assert [living for _, living in _areas(spark, *[(t, "apartment") for t in texts])] == [10, 500, None, None, 78.5]
+    assert _areas(spark, ("77", "house"), ("77", None)) == [(None, None)] * 2
+
+
+def test_units_of_areas(spark):
+    words = ["sotix", "SOTKA", "sot", "сотка", "Соток", "сотки"]
+    assert _areas(spark, *[(f"yer: 7{w}", " Land ") for w in words]) == [(7, None)] * 6
+    assert _areas(spark, *[(f"yer: 7{w}", "apartment") for w in words]) == [(None, None)] * 6
+    metres = ["kv m", "KV.M", "кв.м", "кв м", "m2", "М2"]
+    assert _areas(spark, *[(f"11 {w}, 33 {w}", "office") for w in metres]) == [(None, 11)] * 6
+    # A unit after an unreadable number still counts as a unit, so no other number steps in.
+    assert _areas(spark, ("40, 1.2.3 m2", "apartment")) == [(None, None)]
+
+
+def test_currencies(spark):
+    signs = {"USD": ["$", "у.е.", "уе", "usd", "ye", "5 usd sum"], "UZS": ["sum", "so'm", "som", "so’m", "сум", "uzs"], None: ["", "rub", "usdt"]}
+    for currency, texts in signs.items():
+        assert _prices(spark, *[("8", t) for t in texts]) == [(8, currency)] * len(texts)
+
+
+def test_thousands_and_missing_amounts(spark):
+    assert _prices(spark, ("31", "ming so'm"), ("31 ТЫС", "uzs"), ("31ming", ""), ("ming", "usd"), ("", "31 usd")) == [
+        (31000, "UZS"), (31000, "UZS"), (31, None), (None, "USD"), (None, "USD")]
+
+
+@pytest.mark.parametrize("thousands,decimal", [(".", ","), (",", ".")])
+def test_separated_numbers(spark, thousands, decimal):
+    """A mark stands for thousands or decimals by the digits after it and by the marks beside it."""
+    t, d = thousands, decimal
+    cases = {f"7{t}000{t}111{d}5": 7000111.5, f"9{d}000": 9000, f"9{d}00": 9, f"9{d}0000": 9, f"{d}8": 0.8, f"8{d}": 8,
+             f"6{d}1{t}2{d}3": None, f"3{t}3{t}3": None, f"{t}{d}": None, "no digits": None, "~ 4 4 ~": 44}
+    rows = spark.createDataFrame([(c,) for c in cases], "c string").select("c", parse_separated_number(F.col("c"))).collect()
+    assert {c: n for c, n in rows} == cases
 
 
 def test_float_text(spark):
