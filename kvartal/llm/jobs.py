@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import embeddings, licenses, pages, pieces, quality, rules, toxicity
+from kvartal.llm import conversations, embeddings, licenses, pages, pieces, quality, rules, secrets, toxicity
+from kvartal.llm.alignment import aligned
 from kvartal.llm.frames import fold, read
 from kvartal.llm.likelihood import text_likelihoods
 from kvartal.llm.near_copies import near_copies
@@ -86,3 +87,26 @@ def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of each web page."""
     return (read(spark, tables, "pages").select("page_id", "url", pages.extracted().alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def repair_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """The faults of each conversation, after some were put in, and the cheapest edits that repair it."""
+    return conversations.repaired(conversations.damaged(read(spark, tables, "conversations")))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in each document, by pattern and by format."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    rows = docs.select("doc_id", secrets.found(secrets.Formats(*secrets.examples(docs))).alias("all"))
+    sure = F.filter("all", lambda s: s["kind"] != secrets.FORMAT)
+    count = lambda kind: F.size(F.filter("all", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return rows.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(_joined(sure), 256).alias("base_sha256"), _joined(F.col("all")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in each document."""
+    return aligned(read(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -29,36 +29,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from tokenizers import Tokenizer
 
 from kvartal.llm.frames import written
+from kvartal.llm.merges import merges
 
 CAPACITY = 2048
 END = 0
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit numbers.
 
     The tokenizer drops white space and never joins what it separates, so each distinct word is
-    encoded once and texts are put together from those.
+    encoded once and texts are put together from those. Texts with special tokens go through it whole.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.merges = merges(definition)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.encode().split() for t in texts]
+        whole = {i for i, t in enumerate(texts) if any(s in t for s in self.merges.special)}
+        split = [[] if i in whole else t.encode().split() for i, t in enumerate(texts)]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = list(set().union(*split) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        self.known.update(zip(new, self.merges.encode_words(b" ".join(new).decode().split(" ") if new else []), strict=True))
+        return (self.merges.encode(t).astype("<u4").tobytes() if i in whole else b"".join(map(self.known.__getitem__, words))
+                for i, (t, words) in enumerate(zip(texts, split, strict=True)))
 
 
 @cache
