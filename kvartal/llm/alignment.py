@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,46 +31,50 @@ from kvartal.llm.merges import merges
 
 #: Pairs of ids whose counts go to every task: 16 bytes each.
 COMMON_PAIRS = 1_000_000
-#: Characters of text that are worked on at a time.
-SLICE = 4 << 20
+#: Characters of text that are worked on at a time, few enough to stay in a processor's cache, and whose links are summed up together.
+SLICE, SUMMED = 1 << 17, 8 << 20
 SPACE = "▁"
 SHIFT = 1 << 32
 
 
-class Side:
-    """One tokenizer's vocabulary: the length in bytes and the decimal name of each id."""
-
-    def __init__(self, raw: list[bytes]) -> None:
-        self.raw = raw
-        self.lengths = np.array([len(b) for b in raw], np.int64)
-        self.names = [str(i) for i in range(len(raw))]
-
-
 class Aligner:
     def __init__(self, definition: str, model: bytes) -> None:
         self.merges = merges(definition, plain=True)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.model.get_piece_size())
         pieces = [self.model.id_to_piece(i) for i in ids]
-        self.a = Side(self.merges.bytes)
-        self.b = Side([bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in zip(ids, pieces, strict=True)])
+        self.a = self.merges.bytes
+        self.b = [bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in zip(ids, pieces, strict=True)]
+        self.lengths = [np.array([len(b) for b in raw], np.int64) for raw in (self.a, self.b)]
+        #: Each id as text, with what follows it inside its side of a group and at the end of that.
+        self.names = [f"{i}{mark}" for raw, end in ((self.a, "|"), (self.b, ";")) for i in range(len(raw)) for mark in (",", end)]
 
     def align(self, text: str, pieces: list[int]) -> tuple[int, int, int, np.ndarray, str]:
         """(tokens of each side, groups, linked pairs of ids as b * SHIFT + a, the groups as text)."""
         a, b = self.merges.encode(f" {text}"), np.array(pieces, np.int64)
         wanted, in_a, in_b = f" {text}".encode(), a.tolist(), b.tolist()
-        if b"".join(map(self.a.raw.__getitem__, in_a)) != wanted or b"".join(map(self.b.raw.__getitem__, in_b)) != wanted:
+        if b"".join(map(self.a.__getitem__, in_a)) != wanted or b"".join(map(self.b.__getitem__, in_b)) != wanted:
             return 0, 0, 0, np.empty(0, np.int64), ""
-        a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         a_index, b_index = dict(zip(a_ends.tolist(), range(1, len(a) + 1))), dict(zip(b_ends.tolist(), range(1, len(b) + 1)))
         common = sorted(a_index.keys() & b_index.keys())
-        a_names, b_names = [self.a.names[i] for i in in_a], [self.b.names[i] for i in in_b]
-        a_cuts, b_cuts = [0, *map(a_index.__getitem__, common)], [0, *map(b_index.__getitem__, common)]
-        groups = ";".join([f"{','.join(a_names[i:j])}|{','.join(b_names[k:m])}" for (i, j), (k, m) in zip(pairwise(a_cuts), pairwise(b_cuts))])
-        ends = np.union1d(a_ends, b_ends)  # the groups' ends are among them, so each stretch lies in one group
+        groups = self._shown(a, b, np.array(list(map(a_index.__getitem__, common))), np.array(list(map(b_index.__getitem__, common))))
+        ends = np.concatenate([a_ends, b_ends])
+        ends.sort(kind="stable")
+        ends = ends[np.append(ends[1:] != ends[:-1], True)]  # the groups' ends are among them, so each stretch lies in one group
         links = b[np.searchsorted(b_ends, ends)] * SHIFT + a[np.searchsorted(a_ends, ends)]
         return len(a), len(b), len(common), links, groups
 
+    def _shown(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+        """The groups that end before the cuts, each as the ids of one side and then of the other."""
+        a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_last[a_cuts - 1] = b_last[b_cuts - 1] = 1
+        # An id's place is behind its own side's earlier ids and the other side's of all groups shown before it.
+        shown = np.empty(len(a) + len(b), np.int64)
+        shown[np.arange(len(a)) + np.append(0, b_cuts)[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        shown[np.arange(len(b)) + a_cuts[np.cumsum(b_last) - b_last]] = 2 * (len(self.a) + b) + b_last
+        return "".join(map(self.names.__getitem__, shown.tolist()))[:-1]
+
 
 @cache
 def _aligner(definition: str, model: bytes) -> Aligner:
@@ -96,8 +99,22 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
         yield ids, texts
 
 
-def _distinct(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(links, return_counts=True)
+def _summed(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several lists of distinct pairs and their counts as one."""
+    every, place = np.unique(np.concatenate([p for p, _ in pairs]), return_inverse=True)
+    return every, np.bincount(place, np.concatenate([n for _, n in pairs]), len(every)).astype(np.int64)
+
+
+NO_LINKS = np.empty(0, np.int64)
+NO_TEXT = (None, False, 0, 0, 0, 0, "")
+
+
+def _batch(rows: list[tuple], pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    ends = np.append(0, np.cumsum([len(p) for p, _ in pairs])).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c).astype(np.int64))) for c in zip(*pairs, strict=True)]
+    kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 4, pa.string()]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays([*columns, *lists], names=["doc_id", "text_row", *COUNTS, "groups_sha256", "pairs", "times"])
 
 
 def linked(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -109,25 +126,21 @@ def linked(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     definition, model = Path(byte_level).read_text(), Path(pieces).read_bytes()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(definition, model)
-        for batch in batches:
-            for ids, texts in _slices(batch):
-                rows, pairs, counts = [], [], []
-                for doc, text, own in zip(ids, texts, aligner.model.encode(texts, num_threads=1), strict=True):
-                    n_a, n_b, n_groups, links, groups = aligner.align(text, own) if text else (0, 0, 0, np.empty(0, np.int64), "")
-                    distinct, times = _distinct(links)
-                    pairs.append(distinct)
-                    counts.append(times)
-                    rows.append((doc, True, n_a, n_b, n_groups, len(links), hashlib.sha256(groups.encode()).hexdigest() if n_a else ""))
-                every, place = np.unique(np.concatenate(pairs), return_inverse=True)
-                pairs.append(every)
-                counts.append(np.bincount(place, np.concatenate(counts), len(every)).astype(np.int64))
-                rows.append((None, False, 0, 0, 0, 0, ""))
-                ends = np.append(0, np.cumsum([len(p) for p in pairs])).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c).astype(np.int64))) for c in (pairs, counts)]
-                kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 4, pa.string()]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*columns, *lists], names=["doc_id", "text_row", *COUNTS, "groups_sha256", "pairs", "times"])
+        aligner, sums, size = _aligner(definition, model), [], 0
+        for ids, texts in (part for batch in batches for part in _slices(batch)):
+            rows, pairs = [], []
+            for doc, text, own in zip(ids, texts, aligner.model.encode(texts, num_threads=1), strict=True):
+                n_a, n_b, n_groups, links, groups = aligner.align(text, own) if text else (0, 0, 0, NO_LINKS, "")
+                pairs.append(np.unique(links, return_counts=True))
+                rows.append((doc, True, n_a, n_b, n_groups, len(links), hashlib.sha256(groups.encode()).hexdigest() if n_a else ""))
+            yield _batch(rows, pairs)
+            sums.append(_summed(pairs))
+            size += sum(map(len, texts))
+            if size > SUMMED:
+                yield _batch([NO_TEXT], [_summed(sums)])
+                sums, size = [], 0
+        if sums:
+            yield _batch([NO_TEXT], [_summed(sums)])
 
     kind = f"doc_id bigint, text_row boolean, {', '.join(f'{c} bigint' for c in COUNTS)}, groups_sha256 string, pairs array<bigint>, times array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(read, kind)
