@@ -40,11 +40,11 @@ LISTS = frozenset(("ul", "ol", "dl", "table", "menu", "select"))
 
 
 class Element:
-    __slots__ = ("links", "noise", "parent", "points", "size", "tag")
+    __slots__ = ("links", "noise", "own", "parent", "points", "size", "tag")
 
     def __init__(self, tag: str, parent: Element | None, noise: bool) -> None:
         self.tag, self.parent, self.noise = tag, parent, noise
-        self.points, self.size, self.links = 0.0, 0, 0
+        self.own, self.points, self.size, self.links = [], 0.0, 0, 0  # own: the texts that stand in no element inside this one
 
     def around(self):
         """This element and all around it, from the inside."""
@@ -63,6 +63,7 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("", None, False)
+        self.elements = [self.root]
         self.parts: list[str] = []
         self.in_link, self.linked = 0, 0
         self.blocks: list[tuple[Element, str]] = []
@@ -74,9 +75,9 @@ class Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text and not self.at.noise:
             self.blocks.append((self.at, text))
-            for element in self.at.around():
-                element.size += len(text)
-                element.links += min(self.linked, len(text))
+            self.at.own.append(text)
+            self.at.size += len(text)
+            self.at.links += min(self.linked, len(text))
         self.parts, self.linked = [], 0
 
     def leave(self, tags: set[str] | frozenset[str], until: frozenset[str] = frozenset()) -> None:
@@ -97,9 +98,9 @@ class Page(HTMLParser):
             return
         if tag == "a":
             self.in_link = 1
-        noise = tag in NOISE or bool(attrs) and tag not in ("html", "body", "article", "main") and self.is_noise(dict(attrs))
+        noise = tag in NOISE or bool(attrs) and tag not in ("html", "body", "article", "main") and self.is_noise(tag, dict(attrs))
         if tag == "header" and not noise:
-            noise = not any(e.tag in ("article", "main") for e in self.at.around())
+            noise = not self.in_article()
         if tag in BLOCKS:
             self.leave({"p", *HEADINGS} if tag in HEADINGS else {"p"}, BLOCKS - {"p"} - HEADINGS)
             if tag in ENDS:
@@ -111,6 +112,7 @@ class Page(HTMLParser):
             return  # marks up words inside a block
         self.end_block()
         self.at = Element(tag, self.at, noise or self.at.noise)
+        self.elements.append(self.at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -126,13 +128,26 @@ class Page(HTMLParser):
             self.parts.append(data)
             self.linked += len(data) * self.in_link
 
-    @staticmethod
-    def is_noise(attrs: dict[str, str | None]) -> bool:
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections of any kind end at the next ">", as browsers have it; the parser stops at unknown ones."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
+    def in_article(self) -> bool:
+        return any(e.tag in ("article", "main") for e in self.at.around())
+
+    def is_noise(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in ROLES:
             return True
         if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attrs.get("style") or ""):
             return True
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        if not names.strip():
+            return False
+        if self.in_article():  # here a word in a name may be the subject, so only a block's whole name tells
+            return tag in BLOCKS and not NOISE_NAMES.isdisjoint(names.lower().split())
         for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split():
             words = set(re.split(r"[^a-z]+", name))
             if words & NOISE_NAMES and not words & KEPT_NAMES:
@@ -143,13 +158,21 @@ class Page(HTMLParser):
 def main_text(html: str) -> str:
     """The blocks of the page's main text, joined by line ends."""
     page = Page(html)
-    for element, text in page.blocks:
-        points = (1 + text.count(",") + len(text) / 100) * (1 - element.link_share())
-        for level, above in enumerate(element.parent.around() if element.parent else [element]):
-            above.points += points / 2 ** level
-    able = {id(e): e for element, _ in page.blocks for e in (element.parent or element).around()}
-    best = max(able.values(), key=lambda e: e.points * (1 - e.link_share()), default=page.root)
+    for element in reversed(page.elements):  # inner ones come first
+        if element.parent:
+            element.parent.size += element.size
+            element.parent.links += element.links
+    for element in reversed(page.elements):
+        points = sum(1 + text.count(",") + len(text) / 100 for text in element.own) * (1 - element.link_share())
+        if element.parent:
+            element.parent.points += points + element.points / 2
+        else:
+            element.points += points
+    best = max(reversed(page.elements), key=lambda e: e.points * (1 - e.link_share()))
     article = next((e for tag in ("article", "main") for e in best.around() if e.tag == tag), None)
+    main = next((e for e in best.around() if e.tag == "main"), None)
+    if main and sum(e.parent is (article and article.parent) for e in page.elements if e.tag == "article" and e.size and not e.noise) > 1:
+        article = main  # an article in several parts
     kept = article or best
 
     main = {id(e) for e in ([article] if article else best.around())}
