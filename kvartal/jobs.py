@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.functions.places import place_tokens
-from kvartal.operators import (analytics, cleaning, deletions, geocode, graph, history, learn, merge, offers,
+from kvartal.operators import (analytics, cleaning, comparables, deletions, geocode, graph, history, learn, merge, offers,
                                quality, rates, spatial, stations)
 from kvartal.functions.numbers import parse_separated_number
 from kvartal.plans import refresh as refresh_plan
@@ -368,6 +368,11 @@ def listing_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("listings"), F.count_if(F.col("status") == "active").alias("active_listings"))
 
 
+def comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest priced listings of the same type for every located active listing."""
+    return comparables.comparables(_t(spark, tables_dir).listings)
+
+
 def spatial_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.spatial_clusters(_t(spark, tables_dir).listings)
 
@@ -410,8 +415,20 @@ def stale_active_listings(spark: SparkSession, tables_dir: str, as_of: datetime
     return history.stale_active(t.listings, listing_sightings_summary(spark, tables_dir), as_of_col)
 
 
+def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many offers are still online after so many days, per property type."""
+    return history.survival(history.lifetimes(_clean(spark, tables_dir), _t(spark, tables_dir).liveness_probes))
+
+
 # ------------------------------------------------------------------ analytics
 
+def listing_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly median price per m² of each district, as an index."""
+    t, clean = _t(spark, tables_dir), sinks.write_table(_clean(spark, tables_dir), sinks.new_path(spark, "clean"))
+    priced = rates.convert_asof(clean, t.exchange_rates).select("crawl_id", "source_id", "price_uzs")
+    return analytics.price_index(clean.join(priced, ["crawl_id", "source_id"]), t.listings)
+
+
 def price_per_m2_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.price_per_m2(_t(spark, tables_dir).listings)
 
@@ -507,6 +524,38 @@ def refresh_listings(spark: SparkSession, tables_dir: str, run_ts: datetime | No
     return RefreshRun(spark, tables_dir, run_ts or DEFAULT_RUN_TS, published=published).run()
 
 
+def successive_refreshes(spark: SparkSession, tables_dir: str, run_times: list[datetime] | None = None, published: str = "") -> DataFrame:
+    """The snapshot after several refreshes, each of which goes on from the one before with what arrived since.
+
+    Every run publishes its snapshot and writes its summary. Called again, finished runs change nothing.
+    """
+    times = run_times or [datetime(2026, 1, 1, tzinfo=timezone.utc), datetime(2026, 7, 1, tzinfo=timezone.utc), datetime(2027, 1, 1, tzinfo=timezone.utc)]
+    published = published or _state(spark, "successive", tables_dir, refresh_plan.INPUTS, times[-1]) + f"-{len(times)}-{times[0]:%Y%m%d%H%M%S}"
+    for since, now in zip([None, *times], times, strict=False):
+        until = None if now == times[-1] else now
+        run = RefreshRun(spark, tables_dir, now, published=published, since=since, until=until)
+        snapshot = run.run()
+    return snapshot
+
+
+def plan_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to request next: the page that each unfinished crawl lacks, listings to probe, and addresses to look up."""
+    t = _t(spark, tables_dir)
+    plan = offers.ingest(t.offer_pages, t.crawl_runs)
+    cut = plan["cutoff"].where("stop_page <= max_pages").join(
+        plan["pages"].select("crawl_id", F.col("page").alias("stop_page"), "state"), ["crawl_id", "stop_page"], "left")
+    lacking = cut.where("state is null or state = 'failed'").select("crawl_id", F.col("stop_page").alias("page"))
+    unseen = t.crawl_runs.where("coalesce(max_pages, 1) >= 1").select("crawl_id").distinct().join(plan["pages"], "crawl_id", "left_anti").withColumn("page", F.lit(1))
+    candidates = t.listings.where(geocode.is_candidate(t.listings))
+    answered = geocode.geocoder_answers(t.geocoder_responses).where("outcome != 'failed'").select("query_text")
+    texts = geocode.queries_of(candidates).where("query_text is not null").select("query_text").distinct().join(answered, "query_text", "left_anti")
+    kinds = {"page": lacking.unionByName(unseen).select(F.col("crawl_id").alias("target"), F.col("page").cast("int").alias("page")),
+             "probe": deletions.select_active(t.listings).distinct().select(F.col("source_id").alias("target"), F.lit(None).cast("int").alias("page")),
+             "geocode": texts.select(F.col("query_text").alias("target"), F.lit(None).cast("int").alias("page"))}
+    requests = [rows.select(F.lit(kind).alias("kind"), "target", "page") for kind, rows in kinds.items()]
+    return sinks.write_table(requests[0].unionByName(requests[1]).unionByName(requests[2]), sinks.new_path(spark, "requests"))
+
+
 def resume_refresh(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
     run = _run(spark, tables_dir, run_ts)
     run.run()

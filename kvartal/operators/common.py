@@ -42,3 +42,10 @@ def utc(time: Column | str) -> Column:
 
 def is_2xx(status: Column) -> Column:
     return F.coalesce((status >= 200) & (status <= 299), F.lit(False))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which nulls are equal."""
+    named = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(named, same, how).drop(*[f"_r_{k}" for k in keys])

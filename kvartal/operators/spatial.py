@@ -1,20 +1,24 @@
 """Listings against metro stations: nearest station, distances and proximity pairs.
 
-Nearest-station search is an exact multi-resolution grid join. Stations are keyed by grid
+There are few stations. Sorted by latitude they go to every task, where the search for a listing's nearest starts
+at its own latitude and ends once the latitude alone is too far off: listings are neither copied nor shuffled.
+
+Tables of stations too large for that take an exact multi-resolution grid join. Stations are keyed by grid
 cell; every located listing looks only at the 3x3 block of cells around its own. A station
 outside that block is farther than one cell width, so a best candidate within one cell width
 is provably the nearest (ties included). Listings without such a candidate move to the next,
-coarser grid; the coarsest grid spans the globe, so every listing is resolved, while the usual
-listing never compares against more than the stations of its neighbourhood. Hot cells are
-plain skewed equi-join keys, which adaptive execution splits.
+coarser grid; the coarsest grid spans the globe, so every listing is resolved.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from kvartal.functions.geo import EARTH_RADIUS_M, haversine_m, planar_d2, rounded_meters
 
@@ -52,13 +56,62 @@ def _spherical_bound(lat: Column, width: float) -> Column:
     return F.least(lat_bound, lon_bound) * 0.999
 
 
-def nearest_station(located: DataFrame, stations: DataFrame, spherical: bool = False) -> DataFrame:
+#: Stations that may go to every task: 24 bytes each.
+MOST_SENT = 100_000
+
+
+def nearest_station(located: DataFrame, stations: DataFrame, spherical: bool = False, most_sent: int = MOST_SENT) -> DataFrame:
     """For each located listing (columns ``id, lon, lat``): the nearest station.
 
     Planar: minimises squared degree distance, ties to the lowest station id. Spherical:
     minimises great-circle metres, ties (within 1e-6 m) to the lowest station id.
     Returns ``id, station_id, station_lon, station_lat, d2, meters``.
     """
+    sent = stations.select("station_id", "lon", "lat").orderBy("lat", "station_id").limit(most_sent + 1).toArrow()
+    if len(sent) > most_sent:
+        return _nearest_by_grid(located, stations, spherical)
+    if not len(sent):
+        located = located.where("false")
+    found = located.where("lon is not null and lat is not null").select("id", "lon", "lat", _nearest_of(sent, spherical)("lon", "lat").alias("s"))
+    ends = [F.col(c) for c in ("lon", "lat", "s.lon", "s.lat")]
+    return found.select("id", "s.station_id", F.col("s.lon").alias("station_lon"), F.col("s.lat").alias("station_lat"),
+                        planar_d2(*ends).alias("d2"), haversine_m(*ends).alias("meters"))
+
+
+def _nearest_of(stations: pa.Table, spherical: bool):
+    """A function of (lon, lat) that gives the nearest of the stations, which are sorted by latitude."""
+    ids, lons, lats = (stations[c].to_numpy() for c in ("station_id", "lon", "lat"))
+
+    def distance(lon, lat, lon2, lat2):
+        if not spherical:
+            return (lon - lon2) ** 2 + (lat - lat2) ** 2
+        a, b = np.radians(lat), np.radians(lat2)
+        h = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin(np.radians(lon2 - lon) / 2) ** 2
+        return np.round(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1, np.sqrt(h))), 6)
+
+    @arrow_udf("struct<station_id:bigint,lon:double,lat:double>")
+    def nearest(lon: pa.Array, lat: pa.Array) -> pa.Array:
+        x, y = lon.to_numpy(zero_copy_only=False), lat.to_numpy(zero_copy_only=False)
+        start = np.searchsorted(lats, y)
+        best, chosen = np.full(len(x), np.inf), np.zeros(len(x), np.int64)
+        for side in (0, -1):  # from the listing's latitude to the north, then to the south
+            open_, step = np.arange(len(x)), 0
+            while len(open_):
+                at = start[open_] + (step if side == 0 else -1 - step)
+                inside = (at >= 0) & (at < len(ids))
+                open_, at = open_[inside], at[inside]
+                apart = distance(x[open_], y[open_], lons[at], lats[at])
+                nearer = (apart < best[open_]) | (apart == best[open_]) & (ids[at] < ids[chosen[open_]])
+                best[open_[nearer]], chosen[open_[nearer]] = apart[nearer], at[nearer]
+                # No later station of this side is nearer than this latitude is.
+                bound = EARTH_RADIUS_M * np.radians(np.abs(lats[at] - y[open_])) - 1e-5 if spherical else (lats[at] - y[open_]) ** 2
+                open_, step = open_[bound <= best[open_]], step + 1
+        return pa.StructArray.from_arrays([pa.array(v[chosen]) for v in (ids, lons, lats)], ["station_id", "lon", "lat"])
+
+    return nearest
+
+
+def _nearest_by_grid(located: DataFrame, stations: DataFrame, spherical: bool) -> DataFrame:
     remaining = located.select("id", "lon", "lat")
     results = []
     for i, width in enumerate(GRID_LEVELS):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kvartal.operators import deletions, geocode, merge, offers, spatial, stations
 from kvartal.sources import sinks
-from kvartal.sources.tables import LISTING_COLUMNS, Tables
+from kvartal.sources.tables import LISTING_COLUMNS, Arrived, Tables
 
 #: Landed tables that a refresh reads.
 INPUTS = ["listings", "offer_pages", "crawl_runs", "liveness_probes", "geocoder_responses", "station_responses"]
@@ -49,17 +49,26 @@ class RefreshRun:
     run_id: str = ""
     published: str = ""
     root: str = ""
+    #: With either, the run takes only what arrived in that time (see :class:`Arrived`).
+    since: datetime | None = None
+    until: datetime | None = None
     outputs: dict[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         if not self.run_id:
             files = sinks.fingerprint(self.spark, [f"{self.tables_dir.rstrip('/')}/{name}.parquet" for name in INPUTS])
-            known_by = f"{self.tables_dir}|{self.published}|{self.run_ts.isoformat()}|{files}"
+            known_by = f"{self.tables_dir}|{self.published}|{self.run_ts.isoformat()}|{self.since}|{self.until}|{files}"
             self.run_id = hashlib.sha256(known_by.encode()).hexdigest()[:16]
         if not self.root:
             self.root = f"{sinks.workspace(self.spark)}/refresh/{self.run_id}"
         self.published = self.published or self.root
 
+    @property
+    def tables(self) -> Tables:
+        if self.since or self.until:
+            return Arrived(self.spark, self.tables_dir, self.since, self.until)
+        return Tables(self.spark, self.tables_dir)
+
     @property
     def ts(self) -> Column:
         return F.lit(self.run_ts).cast("timestamp")
@@ -84,7 +93,7 @@ class RefreshRun:
 
     @cached_property
     def _ingested(self) -> tuple[dict[str, DataFrame], DataFrame]:
-        return stored_batch(Tables(self.spark, self.tables_dir))
+        return stored_batch(self.tables)
 
     def _previous(self) -> DataFrame:
         """The snapshot that this run started from, also when it is restarted after others."""
@@ -96,7 +105,7 @@ class RefreshRun:
 
     def run(self, stop_after: str | None = None) -> DataFrame | None:
         """Run (or resume) every step; ``stop_after`` halts after that step, as an interruption would."""
-        t, done = Tables(self.spark, self.tables_dir), self.outputs
+        t, done = self.tables, self.outputs
         steps = {
             "quarantine": lambda: self._ingested[0]["rejects"],
             "batch": lambda: self._ingested[1],

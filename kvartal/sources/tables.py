@@ -7,9 +7,14 @@ pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kvartal.sources.sinks import new_path, write_table
+
 OFFER_PAGES = T.StructType([
     T.StructField("crawl_id", T.StringType()),
     T.StructField("page", T.IntegerType()),
@@ -126,3 +131,30 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.dir, name)
         raise AttributeError(name)
+
+
+class Arrived(Tables):
+    """The tables as one of several runs sees them, each of which takes what arrived since the one before.
+
+    A crawl, and what a probing run found of a listing, belong to the run in whose time their last row arrived.
+    Answers of the geocoder and station exports stay usable. Without ``until`` all that is left belongs to the run.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, since: datetime | None, until: datetime | None):
+        super().__init__(spark, tables_dir)
+        self.since, self.until = since, until
+
+    def _due(self, rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+        last = rows.groupBy(*keys).agg(F.max(time).alias("last"))
+        due = last.where((F.col("last") > F.lit(self.since) if self.since else F.lit(True)) & (F.col("last") <= F.lit(self.until) if self.until else F.lit(True)))
+        # Written, so that Spark knows its size: a small one goes to every task, and the rows stay where they are.
+        return rows.join(write_table(due.select(*keys), new_path(self.spark, "due")), keys, "left_semi")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        rows = super().__getattr__(name)
+        if name == "offer_pages":
+            return self._due(rows, ["crawl_id"], "landed_at")
+        if name == "liveness_probes":
+            return self._due(rows, ["run_id", "source_id"], "probed_at")
+        time = {"geocoder_responses": "requested_at", "station_responses": "fetched_at"}.get(name)
+        return rows.where(F.col(time) <= F.lit(self.until)) if time and self.until else rows
