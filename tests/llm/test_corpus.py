@@ -150,7 +150,6 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     texts = [*ODD, "İstanbul\x1cé́ ́x y\x85z it's 42 <|endoftext|>", prose(300, 4)]
     rows = packing.pack(table(spark, texts), path, capacity=64, with_ids=True).collect()
     for i, text in enumerate(texts):
