@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.functions.places import place_tokens
-from kvartal.operators import (analytics, cleaning, comparables, deletions, geocode, graph, history, learn, merge, offers,
-                               quality, rates, spatial, stations)
+from kvartal.operators import (analytics, cleaning, comparables, completion, deletions, geocode, graph, history, known_addresses, learn,
+                               merge, offers, quality, rates, reposts, spatial, stations)
 from kvartal.functions.numbers import parse_separated_number
 from kvartal.plans import refresh as refresh_plan
 from kvartal.plans.refresh import RefreshRun, stored_batch
@@ -184,6 +184,13 @@ def rebuild_listings_from_history(spark: SparkSession, tables_dir: str) -> DataF
     return sinks.write_table(history.rebuild(stored), sinks.new_path(spark, "rebuilt"))
 
 
+def complete_listings(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The next snapshot with room counts and USD prices filled in where they can be told."""
+    t = _t(spark, tables_dir)
+    nxt = completion.completed(t.listings, _ingest_plan(spark, tables_dir)["offers"], t.crawl_runs, t.exchange_rates, _ts(run_ts))
+    return sinks.write_table(nxt, sinks.new_path(spark, "snapshots")).select("id", "room_count", "price_usd_normalized", "updated_at")
+
+
 # ------------------------------------------------------------------ deletions
 
 def select_active_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +278,13 @@ def geocode_outcome_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.outcome_by_city(t.listings, t.geocoder_responses)
 
 
+def locate_by_known_addresses(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Pending listings that a located one with nearly the same address places. The next snapshot is written with them."""
+    found = sinks.write_table(known_addresses.located(_t(spark, tables_dir).listings, _ts(run_ts)), sinks.new_path(spark, "located"))
+    sinks.write_table(merge.conform(found), sinks.new_path(spark, "snapshots"))
+    return found.where("match_id is not null").select("id", "match_id", "similarity", "location", F.col("matched_district").alias("district"))
+
+
 # ------------------------------------------------------------------ stations and spatial
 
 def extract_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,6 +434,16 @@ def time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.survival(history.lifetimes(_clean(spark, tables_dir), _t(spark, tables_dir).liveness_probes))
 
 
+def market_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many offers of each property type are online each month, how many appeared and how many left."""
+    return history.supply(history.lifetimes(_clean(spark, tables_dir), _t(spark, tables_dir).liveness_probes))
+
+
+def repost_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers that continue an earlier one of the same property, with their true beginning and the change in price."""
+    return reposts.chains(_clean(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ analytics
 
 def listing_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
