@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from itertools import chain
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +48,18 @@ def traits(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n]]
 
 
-class Clear(dict):
-    """For each word the logarithm of the probability that it does not make a sentence toxic."""
+class Known(dict):
+    """For each word those of its traits that count against a text."""
 
     def __init__(self, weights: dict[str, float]) -> None:
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) > REMEMBERED:
             self.clear()
-        self[word] = value = sum(self.weights.get(t, 0.0) for t in traits(word))
-        return value
+        self[word] = own = tuple(t for t in traits(word) if t in self.weights)
+        return own
 
 
 def _distinct(text: str) -> set[str]:
@@ -127,12 +129,13 @@ def score(model: ToxicTraits, text: str = "text") -> Column:
     """Struct of ``score``, the probability that a text is toxic, and its offending ``sentences``."""
     @arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
     def located(texts: pa.Array) -> pa.Array:
-        scores, spans, clear = [], [], Clear(model.weights)
+        scores, spans, known = [], [], Known(model.weights)
         for t in texts.to_pylist():
             doubt, found = 0.0, []
-            if t and sum(map(clear.__getitem__, _distinct(t))):
+            if t and any(map(known.__getitem__, _distinct(t))):
                 for m in SENTENCE.finditer(t):
-                    own = sum(map(clear.__getitem__, _distinct(m[0])))
+                    # A trait counts once, however many words of the sentence have it.
+                    own = fsum(model.weights[x] for x in set(chain.from_iterable(map(known.__getitem__, _distinct(m[0])))))
                     doubt += own
                     if -np.expm1(own) >= OFFENDING:
                         found.append({"start": m.start(), "end": m.end(), "score": float(-np.expm1(own))})
