@@ -33,6 +33,8 @@ from kvartal.llm.pieces import MARKER, Segmenter, Trie, Vocabulary
 HELD_OUT = 1
 #: Common words that every task holds, and the most bytes of one.
 COMMON, COMMON_BYTES = 100_000, 64
+#: The same for longer words, such as the ruler lines that many texts hold.
+LONG, LONG_BYTES = 1_000, 16_384
 SMOOTHING = 0.5
 GROUP = 32 << 20
 
@@ -91,7 +93,9 @@ def text_likelihoods(docs: DataFrame, model: str) -> DataFrame:
 
     base = lambda n: np.log10((n + SMOOTHING) / (tokens + SMOOTHING * (kinds + 1)))
     known = written(counts.select("word", "n", likelihood("word").alias("score")), "word_scores")
-    common = known.where((F.col("n") > 0) & (F.octet_length("word") <= COMMON_BYTES)).orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    size = F.octet_length("word")
+    most = lambda some, limit: known.where((F.col("n") > 0) & some).orderBy(F.desc("n"), "word").limit(limit)
+    common = most(size <= COMMON_BYTES, COMMON).unionAll(most((size > COMMON_BYTES) & (size <= LONG_BYTES), LONG)).toArrow()
     lexicon, common_n, common_score = common["word"].combine_chunks(), common["n"].to_numpy(), common["score"].to_numpy()
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
