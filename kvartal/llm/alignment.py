@@ -37,6 +37,13 @@ SPACE = "▁"
 SHIFT = 1 << 32
 
 
+def _concatenated(values: pa.Array, places: np.ndarray) -> bytes:
+    """The values at these places, one after the other: an array's buffer holds them so."""
+    taken = values.take(pa.array(places))
+    ends, data = taken.buffers()[1:]
+    return data.to_pybytes()[:np.frombuffer(ends, np.int32)[len(taken)]] if data else b""
+
+
 class Aligner:
     def __init__(self, definition: str, model: bytes) -> None:
         self.merges = merges(definition, plain=True)
@@ -46,26 +53,27 @@ class Aligner:
         self.a = self.merges.bytes
         self.b = [bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in zip(ids, pieces, strict=True)]
         self.lengths = [np.array([len(b) for b in raw], np.int64) for raw in (self.a, self.b)]
+        self.spelled = [pa.array(raw, pa.binary()) for raw in (self.a, self.b)]
         #: Each id as text, with what follows it inside its side of a group and at the end of that.
-        self.names = [f"{i}{mark}" for raw, end in ((self.a, "|"), (self.b, ";")) for i in range(len(raw)) for mark in (",", end)]
+        self.names = pa.array([f"{i}{mark}".encode() for raw, end in ((self.a, "|"), (self.b, ";")) for i in range(len(raw)) for mark in (",", end)], pa.binary())
 
-    def align(self, text: str, pieces: list[int]) -> tuple[int, int, int, np.ndarray, str]:
+    def align(self, text: str, pieces: list[int]) -> tuple[int, int, int, np.ndarray, bytes]:
         """(tokens of each side, groups, linked pairs of ids as b * SHIFT + a, the groups as text)."""
         a, b = self.merges.encode(f" {text}"), np.array(pieces, np.int64)
-        wanted, in_a, in_b = f" {text}".encode(), a.tolist(), b.tolist()
-        if b"".join(map(self.a.__getitem__, in_a)) != wanted or b"".join(map(self.b.__getitem__, in_b)) != wanted:
-            return 0, 0, 0, np.empty(0, np.int64), ""
+        wanted = f" {text}".encode()
+        if any(_concatenated(spelled, ids) != wanted for spelled, ids in zip(self.spelled, (a, b), strict=True)):
+            return 0, 0, 0, np.empty(0, np.int64), b""
         a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         a_index, b_index = dict(zip(a_ends.tolist(), range(1, len(a) + 1))), dict(zip(b_ends.tolist(), range(1, len(b) + 1)))
-        common = sorted(a_index.keys() & b_index.keys())
-        groups = self._shown(a, b, np.array(list(map(a_index.__getitem__, common))), np.array(list(map(b_index.__getitem__, common))))
+        common = list(filter(a_index.__contains__, b_index))  # sorted, as the ends were put in from first to last
+        groups = self._shown(a, b, *(np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a_index, b_index)))
         ends = np.concatenate([a_ends, b_ends])
         ends.sort(kind="stable")
         ends = ends[np.append(ends[1:] != ends[:-1], True)]  # the groups' ends are among them, so each stretch lies in one group
         links = b[np.searchsorted(b_ends, ends)] * SHIFT + a[np.searchsorted(a_ends, ends)]
         return len(a), len(b), len(common), links, groups
 
-    def _shown(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+    def _shown(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> bytes:
         """The groups that end before the cuts, each as the ids of one side and then of the other."""
         a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_last[a_cuts - 1] = b_last[b_cuts - 1] = 1
@@ -73,7 +81,7 @@ class Aligner:
         shown = np.empty(len(a) + len(b), np.int64)
         shown[np.arange(len(a)) + np.append(0, b_cuts)[np.cumsum(a_last) - a_last]] = 2 * a + a_last
         shown[np.arange(len(b)) + a_cuts[np.cumsum(b_last) - b_last]] = 2 * (len(self.a) + b) + b_last
-        return "".join(map(self.names.__getitem__, shown.tolist()))[:-1]
+        return _concatenated(self.names, shown)[:-1]
 
 
 @cache
@@ -130,9 +138,9 @@ def linked(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         for ids, texts in (part for batch in batches for part in _slices(batch)):
             rows, pairs = [], []
             for doc, text, own in zip(ids, texts, aligner.model.encode(texts, num_threads=1), strict=True):
-                n_a, n_b, n_groups, links, groups = aligner.align(text, own) if text else (0, 0, 0, NO_LINKS, "")
+                n_a, n_b, n_groups, links, groups = aligner.align(text, own) if text else (0, 0, 0, NO_LINKS, b"")
                 pairs.append(np.unique(links, return_counts=True))
-                rows.append((doc, True, n_a, n_b, n_groups, len(links), hashlib.sha256(groups.encode()).hexdigest() if n_a else ""))
+                rows.append((doc, True, n_a, n_b, n_groups, len(links), hashlib.sha256(groups).hexdigest() if n_a else ""))
             yield _batch(rows, pairs)
             sums.append(_summed(pairs))
             size += sum(map(len, texts))
