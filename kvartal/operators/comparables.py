@@ -22,6 +22,8 @@ from kvartal.sources.sinks import new_path, write_table
 
 #: Points of a cell at least, and cells at most (but for one more a strip): their boxes go to the driver.
 CELL_POINTS, MOST_CELLS = 500, 20_000
+#: Distances that a task holds at a time.
+DISTANCES = 250_000
 POINT = ["property_type", "lon", "lat"]
 
 
@@ -64,9 +66,9 @@ def _nearest(k: int):
     def search(points: pa.Table, offers: pa.Table) -> pa.Table:
         offers = offers.sort_by("id")
         lon, lat = (np.radians(offers[c].to_numpy()) for c in ("lon", "lat"))
-        chosen = []
-        for start in range(0, points.num_rows, 64):
-            part = points.slice(start, 64)
+        chosen, at_once = [], max(1, DISTANCES // max(1, len(lon)))
+        for start in range(0, points.num_rows, at_once):
+            part = points.slice(start, at_once)
             own_lon, own_lat = (np.radians(part[c].to_numpy())[:, None] for c in ("lon", "lat"))
             h = np.sin((lat - own_lat) / 2) ** 2 + np.cos(own_lat) * np.cos(lat) * np.sin((lon - own_lon) / 2) ** 2
             metres = np.rint(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1, np.sqrt(h)))).astype(np.int64)

@@ -3,10 +3,13 @@
 import math
 import random
 import statistics
+import tracemalloc
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kvartal.functions.geo import EARTH_RADIUS_M
@@ -79,3 +82,15 @@ def test_survival_of_offers(spark):
     lives = history.lifetimes(clean, frame)
     assert {r.source_id for r in lives.where(F.col("removed_at").isNotNull()).collect()} == {"a", "b"}  # d was alive after its 404
     assert [tuple(r) for r in history.survival(lives).orderBy("days").collect()] == [("house", 2, 4, 1, 0.75), ("house", 5, 2, 1, 0.375)]
+
+
+def test_searches_hold_few_distances_at_a_time():
+    lon = np.linspace(60, 70, 40_000)
+    offers = pa.table({"id": [f"{i:05}" for i in range(len(lon))], "lon": lon, "lat": np.full(len(lon), 41.0), "price_per_m2": np.ones(len(lon))})
+    points = pa.table({"property_type": ["house"] * 64, "lon": lon[:64], "lat": np.full(64, 41.0)})
+    tracemalloc.start()
+    found = comparables._nearest(3)(points, offers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 3 * 64 and found["comparable_id"][0].as_py() == "00000"
+    assert peak < 30e6
