@@ -53,3 +53,11 @@ def test_any_valid_json_counts(spark, tmp_path):
     spark.createDataFrame(rows, OFFER_PAGES).write.parquet(f"{tmp_path}/offer_pages.parquet")
     assert {r.id for r in jobs.resolve_offer_identity(spark, str(tmp_path)).collect()} == {2, 3}
     assert [r.value for r in jobs.flatten_offer_params(spark, str(tmp_path)).collect()] == ["bottom"]
+
+
+def test_lists_of_texts_need_no_python(spark):
+    values = [["Balkon", "", "Lift", None], [], [None]]
+    pages = spark.createDataFrame([("c", 1, T0, T0, 200, json.dumps({"data": [{"params": [{"name": "p", "value": v} for v in values]}]}))], OFFER_PAGES)
+    [row] = offers.landed_offers(pages, offers.offer_fields, "params", "nested").collect()
+    assert row.nested is None
+    assert [p.value for p in row.params] == ["Balkon, Lift", "", ""]
