@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from kvartal.llm import words
@@ -127,6 +128,19 @@ def _metadata(names: list[str]) -> Column:
     return F.array(*[F.col(f"`{m}`").cast("double") for m in names]) if names else F.array().cast("array<double>")
 
 
+@arrow_udf(T.StructType([T.StructField("hashed", T.ArrayType(T.IntegerType())), T.StructField("bins", T.ArrayType(T.LongType()))]))
+def _sampled(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+    """Features of each text. Work arrays take many times the texts' size, so they are made for a few MB at a time."""
+    kind, parts, at = pa.struct({"hashed": pa.list_(pa.int32()), "bins": pa.list_(pa.int64())}), [], 0
+    for part in words.groups(texts):
+        hashed, starts, bins = _features(part, metadata.slice(at, len(part)))
+        parts.append(pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(starts.astype(np.int32), hashed),
+             pa.ListArray.from_arrays(np.arange(len(bins) + 1, dtype=np.int32) * bins.shape[1], bins.ravel())], ["hashed", "bins"]))
+        at += len(part)
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def fit(docs: DataFrame, labels: DataFrame, metadata: list[str],
         most: int = TRAINING_DOCUMENTS) -> FactorisationMachine | None:
     """The model of ``labels.quality``, learned outside fold 0; None if a class has no document.
@@ -134,15 +148,8 @@ def fit(docs: DataFrame, labels: DataFrame, metadata: list[str],
     ``metadata`` names numeric columns of ``docs``. Features are made where the texts are; only
     those of the bounded sample come to the driver.
     """
-    @arrow_udf("struct<hashed:array<int>,bins:array<bigint>>")
-    def features(texts: pa.Array, known: pa.Array) -> pa.Array:
-        hashed, starts, bins = _features(texts, known)
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(starts.astype(np.int32), hashed),
-             pa.ListArray.from_arrays(np.arange(len(bins) + 1, dtype=np.int32) * bins.shape[1], bins.ravel())], ["hashed", "bins"])
-
     sample = training_rows(docs, labels, "quality", most, metadata)
-    rows = sample.select("label", features("text", _metadata(metadata)).alias("f")).select("label", "f.*").toArrow()
+    rows = sample.select("label", _sampled("text", _metadata(metadata)).alias("f")).select("label", "f.*").toArrow()
     if len(pc.unique(rows["label"])) < 2:
         return None
     return _learn(rows, len(metadata))

@@ -4,11 +4,12 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kvartal.llm import toxicity
+from kvartal.llm import quality, toxicity, words
 
 #: Made-up traits: "grim" and all words that begin with it.
 TRAITS = {"grim*": 0.3, "grimble": 0.5, "vex": 0.4}
@@ -40,3 +41,12 @@ def test_pipeline_keeps_one_of_each_clean_text(spark, tables_root):
         places = sorted(own.p)
         ends = np.cumsum([p.length for p in places])
         assert [p.offset for p in places] == [0, *ends[:-1]] and ends[-1] <= 2048
+
+
+def test_quality_features_are_made_for_a_few_texts_at_a_time(monkeypatch):
+    sizes, make = [], quality._features
+    monkeypatch.setattr(quality, "_features", lambda texts, known: sizes.append(texts.nbytes) or make(texts, known))
+    texts = pa.array([f"{i} made up " * 100_000 for i in range(20)])
+    features = quality._sampled.func(texts, pa.array([[float(i)] for i in range(20)]))
+    assert len(features) == 20 and features[19]["bins"].as_py()[-1] == features[17]["bins"].as_py()[-1]
+    assert len(sizes) > 1 and max(sizes) < 1.1 * words.GROUP_BYTES
