@@ -20,7 +20,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -61,12 +60,6 @@ class WordEncoder:
                 for i, (t, words) in enumerate(zip(texts, split, strict=True)))
 
 
-@cache
-def _encoder(definition: str) -> WordEncoder:
-    """One for each worker process, so that its tasks share what it remembers."""
-    return WordEncoder(definition)
-
-
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents: doc_id, piece, start, length, ids_crc32, and their ids if asked for.
 
@@ -77,7 +70,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids:
     kind = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, rank bigint"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = _encoder(definition), Counter(), TaskContext.get().partitionId()
+        # What it remembers goes when the task ends: worker processes live on, and several take turns.
+        encoder, seen, task = WordEncoder(definition), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows, held = batch.slice(at, 500), [], []
