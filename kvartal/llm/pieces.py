@@ -11,8 +11,8 @@ from __future__ import annotations
 import pickle
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from math import exp, inf, log
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from kvartal.llm.words import by_group
+
 MARKER = "▁"
 #: Below every piece's score by this much lies that of a character without one.
 FALLBACK = 10.0
@@ -173,27 +175,27 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PART.findall(MARKER + text.replace(" ", MARKER)))) if text else b""
 
-
-@lru_cache(1)
-def _encoder(segmenter: bytes) -> Encoder:
-    """One for each worker process, so that its tasks share what it remembers."""
-    return Encoder(pickle.loads(segmenter))
+    def lists(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; none for null."""
+        found = [self.encode(t or "") for t in texts.to_pylist()]
+        ends = np.append(0, np.cumsum([len(f) // 4 for f in found])).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
 
 
 def encoded(vocabulary: Vocabulary, text: str = "text") -> Column:
     """Ids of each text. A null text counts as empty, and an empty text has none.
 
     Spark would repeat the work for each further column made from the ids; it doesn't for a function
-    that counts as nondeterministic.
+    that counts as nondeterministic. What a task remembers goes when it ends: its worker process lives on,
+    and may be one of several that take turns.
     """
     segmenter = pickle.dumps(Segmenter(Trie(vocabulary), vocabulary.scores, vocabulary.bytes))
 
     @arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(segmenter)
-        found = [encoder.encode(t or "") for t in texts.to_pylist()]
-        ends = np.append(0, np.cumsum([len(f) // 4 for f in found])).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(pickle.loads(segmenter))
+        for texts in batches:
+            yield by_group(encoder.lists, texts, pa.list_(pa.int32()))
 
     return ids.asNondeterministic()(F.col(text))
 
@@ -209,6 +211,10 @@ def decoded(vocabulary: Vocabulary, ids: str = "ids") -> Column:
 
     @arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
+        parts = [restored(lists.slice(at, 1000)) for at in range(0, len(lists), 1000)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def restored(lists: pa.Array) -> pa.Array:
         flat, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
         return pa.array([b"".join(map(raw.__getitem__, flat[a:b].tolist())).decode(errors="replace")[1:] for a, b in zip(ends, ends[1:])], pa.string())
 

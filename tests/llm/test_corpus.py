@@ -1,5 +1,6 @@
 """The corpus operators against direct computations, on small texts made up for these tests."""
 
+import gc
 import itertools
 import math
 import os
@@ -8,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kvartal.llm import embeddings, licenses, near_copies, packing, pages, pieces, quality, rules, toxicity
@@ -258,3 +260,19 @@ def test_main_text_keeps_lists_of_links_in_an_article():
     text = "A paragraph, with commas, and some words.\nA linked sentence.\nSource one\nSource two"
     for tag in ("article", "main"):
         assert pages.main_text(f"<body><div><a href=d>Home</a></div><{tag}>{parts}<nav><a href=e>Next</a></nav></{tag}>") == text
+
+
+@needs_tokenizers
+def test_worker_processes_keep_no_encoder_after_a_task(spark):
+    """They live on for other work, and what each encoder remembers takes a lot of memory."""
+    vocabulary = pieces.Vocabulary.load(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    docs = table(spark, [prose(30, i) for i in range(40)]).repartition(4)
+    assert docs.select(pieces.encoded(vocabulary).alias("ids")).where("size(ids) > 0").count() == 40
+    assert packing.pieces(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json")).where("length > 1").count() == 40
+
+    def held(batches):
+        for batch in batches:
+            kinds = Counter(type(o).__name__ for o in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": [kinds["Encoder"] + kinds["WordEncoder"]] * len(batch)})
+
+    assert {r.n for r in spark.range(0, 16, 1, 8).mapInArrow(held, "n bigint").collect()} == {0}
