@@ -1,8 +1,10 @@
-"""Latest rows with ties, and days that don't depend on the session's time zone."""
+"""Latest rows with ties, days that don't depend on the session's time zone, and rows dealt out to all cores."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from kvartal.operators.common import latest_per_key, utc
+from kvartal.operators.common import latest_per_key, spread, utc
 
 
 def test_latest_row_and_ties(spark):
@@ -22,3 +24,20 @@ def test_days_are_those_of_utc(spark):
         assert late.first()[0] == "1970-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rows_of_a_file_in_one_piece_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    pq.write_table(pa.table({"key": range(20_000), "text": [f"{n * 7919:0>40}" for n in range(20_000)]}), tmp_path / "t.parquet", row_group_size=20_000)
+    size, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {key: spark.conf.get(key) for key in (size, cost)}
+    try:
+        spark.conf.set(size, (tmp_path / "t.parquet").stat().st_size // (2 * cores))
+        spark.conf.set(cost, 1)
+        rows = spark.read.parquet(str(tmp_path / "t.parquet"))
+        assert rows.rdd.getNumPartitions() >= cores
+        found = [r["count"] for r in spread(rows, "key").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(found) == 20_000 and max(found) * cores <= 2 * 20_000
